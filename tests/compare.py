@@ -50,8 +50,9 @@ def assert_same(df, base: str, sql: str, check_names: bool = True) -> int:
         assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     a, b = canon_rows(got), canon_rows(expected)
     if a != b:
-        extra = [r for r in a if r not in set(b)][:5]
-        missing = [r for r in b if r not in set(a)][:5]
+        sa, sb = set(a), set(b)
+        extra = [r for r in a if r not in sb][:5]
+        missing = [r for r in b if r not in sa][:5]
         raise AssertionError(
             f"rows differ: got {len(a)}, expected {len(b)}; only in result {extra}; only in SQL {missing}"
         )
