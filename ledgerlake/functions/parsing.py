@@ -51,13 +51,13 @@ def parse_long(c) -> Column:
 def parse_iso_date(c) -> Column:
     """A real calendar date written yyyy-MM-dd, else NULL (2023-02-30 is NULL)."""
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_dotted_date(c) -> Column:
     """A real calendar date written dd.MM.yyyy, else NULL."""
     text = _col(c)
-    return F.when(text.rlike(DOTTED_DATE_PATTERN), F.try_to_date(text, F.lit("dd.MM.yyyy")))
+    return F.when(text.rlike(DOTTED_DATE_PATTERN), F.try_to_date(text, "dd.MM.yyyy"))
 
 
 def parse_order_date(c) -> Column:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import shared_root
+
 _INDEX_MASK = (1 << 33) - 1
 
 
@@ -41,16 +43,22 @@ def with_positions(
     column or a sort expression such as ``F.col("amount").desc()``.  Rows are
     range-partitioned and sorted within partitions; a row's position is its
     index within its partition plus the row counts of all earlier partitions.
+    The numbered rows are checkpointed, which fixes the positions for every
+    later use.
     The per-partition count table has one row per partition, so it is
     broadcast with a proven size bound.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = _cols(order)
     ranged = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    # The range partitioner samples its bounds anew on every evaluation, so the
+    # tagged rows are written once to the shared checkpoint folder; the counts
+    # and the rows then come from the same file, even after a lost executor.
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_index", F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_MASK))
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import (
@@ -363,15 +363,21 @@ def split_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct(F.when(~rejected, F.col("order_id"))).alias("a_ids"),
     )
     money = "decimal(18,2)"
+
+    def tag(name: str, rows: str, amount, ids: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("tag"),
+            F.col(rows).cast("bigint").alias("row_count"),
+            amount.cast(money).alias("amount_total"),
+            F.col(ids).alias("distinct_order_ids"),
+        )
+
     return per_tag.select(
         F.inline(
             F.array(
-                F.struct(F.lit("rejected").alias("tag"), F.col("r_rows").cast("bigint").alias("row_count"),
-                         F.lit(0).cast(money).alias("amount_total"), F.col("r_ids").alias("distinct_order_ids")),
-                F.struct(F.lit("duplicate"), F.col("d_rows").cast("bigint"),
-                         zero_if_null("d_amount").cast(money), F.col("d_ids")),
-                F.struct(F.lit("accepted"), F.col("a_rows").cast("bigint"),
-                         zero_if_null("a_amount").cast(money), F.col("a_ids")),
+                tag("rejected", "r_rows", F.lit(0), "r_ids"),
+                tag("duplicate", "d_rows", zero_if_null("d_amount"), "d_ids"),
+                tag("accepted", "a_rows", zero_if_null("a_amount"), "a_ids"),
             )
         )
     )
