@@ -35,17 +35,29 @@ AMOUNT_SQL = (
     "THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) END"
 )
 
-CURRENT_ORDERS_SQL = f"""
+
+
+def current_orders_sql(*tiebreak: str) -> str:
+    """DuckDB spelling of the current-version rule, as a ``current`` CTE.
+
+    Versions equal in time, file and amount are told apart by ``tiebreak``
+    (greatest first, NULL lowest), mirroring the columns a job reads.
+    """
+    extra = "".join(f", {c} DESC NULLS LAST" for c in tiebreak)
+    return f"""
 current AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY order_id ORDER BY created_at DESC, source_file DESC, amt DESC) AS rn
-    FROM (SELECT * EXCLUDE (amount), {AMOUNT_SQL} AS amt FROM order_feed)
+      PARTITION BY order_id ORDER BY created_at DESC, source_file DESC, amt DESC{extra}) AS rn
+    FROM (SELECT *, {AMOUNT_SQL} AS amt FROM order_feed)
     WHERE order_id IS NOT NULL AND created_at IS NOT NULL AND amt IS NOT NULL)
   WHERE rn = 1)
 """
 
 
+CURRENT_ORDERS_SQL = current_orders_sql("customer_id")
+
+
 def _feed(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     return read_table(spark, base, "order_feed", *cols)
 
@@ -423,7 +435,7 @@ def status_class_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 STATUS_CLASS_REVENUE_SQL = f"""
-WITH {CURRENT_ORDERS_SQL}
+WITH {current_orders_sql("amount", "status")}
 SELECT CAST(coalesce(sum(amt) FILTER (WHERE s = 'delivered'), 0) AS DECIMAL(18,2)) AS delivered_revenue,
        CAST(coalesce(sum(amt) FILTER (WHERE s IN ('placed', 'paid', 'shipped')), 0) AS DECIMAL(18,2)) AS open_revenue,
        CAST(coalesce(sum(amt) FILTER (WHERE s IN ('cancelled', 'returned')), 0) AS DECIMAL(18,2)) AS lost_revenue,
@@ -588,7 +600,7 @@ def _quoted_sql(text: str) -> str:
 
 
 CSV_EXPORT_SQL = f"""
-WITH {CURRENT_ORDERS_SQL},
+WITH {current_orders_sql("customer_id", "customer", "amount")},
 fields AS (
   SELECT order_id,
          coalesce(CAST(order_id AS VARCHAR), '') AS f1,
