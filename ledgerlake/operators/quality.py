@@ -105,3 +105,12 @@ def contract_gate(contract: DataFrame) -> DataFrame:
     if bad:
         raise QualityError(f"columns do not match the contract: {bad}")
     return contract
+
+
+def row_differences(a: DataFrame, b: DataFrame) -> tuple[int, int]:
+    """Rows in ``a`` but not ``b`` and rows in ``b`` but not ``a``, repeats counted.
+
+    Both are zero exactly when the two hold the same multiset of rows, which
+    is how a rerun of the same load is shown to change nothing.
+    """
+    return a.exceptAll(b).count(), b.exceptAll(a).count()
