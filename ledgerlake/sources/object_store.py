@@ -85,5 +85,29 @@ def read_object_lines(spark: SparkSession, store: ObjectStore, bucket: str, key:
     )
 
 
+def object_manifest(spark: SparkSession, store: ObjectStore, bucket: str, prefix: str) -> DataFrame:
+    """Every object below ``prefix``: key, size in bytes, last change and SHA-256.
+
+    Listing and hashing run on the executors, one object per row; the bytes of
+    an object are hashed by the task that reads it and never reach the driver.
+    Comparing the manifests of a source and a copy (same key, same size, same
+    digest) verifies the copy.
+    """
+    files = (
+        spark.read.options(**store.options())
+        .format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(store.uri(bucket, prefix))
+    )
+    no_scheme = F.regexp_replace(F.col("path"), "^[a-z0-9]+:/*", "/")
+    key = F.regexp_replace(no_scheme, "^" + _escape_regex(store.bucket_prefix(bucket)), "")
+    return files.select(
+        key.alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.sha2(F.col("content"), 256).alias("sha256"),
+    )
+
+
 def _escape_regex(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

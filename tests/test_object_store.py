@@ -2,7 +2,7 @@
 
 import os
 
-from ledgerlake.sources.object_store import ObjectStore, read_object_lines
+from ledgerlake.sources.object_store import ObjectStore, object_manifest, read_object_lines
 
 
 def _put(root, bucket, key, text):
@@ -51,3 +51,16 @@ def test_s3a_store_addresses_bucket_and_key():
     assert opts["fs.s3a.endpoint"] == "http://store.example:9000"
     assert opts["fs.s3a.path.style.access"] == "true"
     assert "fs.s3a.access.key" not in opts
+
+
+def test_manifest_lists_size_and_digest_of_each_object(spark, work_dir):
+    import hashlib
+
+    root = _local(work_dir)
+    texts = {"orders/a.csv": "id\n1\n", "orders/sub/b.csv": "id\n2\n3\n"}
+    for key, text in texts.items():
+        _put(root, "drops", key, text)
+    store = ObjectStore(scheme="file", root=root)
+    got = {r.object_key: (r.size_bytes, r.sha256)
+           for r in object_manifest(spark, store, "drops", "orders/").collect()}
+    assert got == {k: (len(t.encode()), hashlib.sha256(t.encode()).hexdigest()) for k, t in texts.items()}

@@ -82,3 +82,19 @@ def test_dimension_broadcasts_only_within_its_bound(spark):
     assert "strategy=broadcast" in _plan_text(hinted)
     assert "strategy=broadcast" not in _plan_text(unhinted)
     assert hinted.count() == unhinted.count() == 10
+
+
+def test_salted_aggregate_equals_plain_aggregate(spark):
+    from ledgerlake.operators.aggregates import salted_aggregate
+
+    # One hot key holds most rows, as a skewed customer would.
+    rows = [(1, i % 7) for i in range(3000)] + [(k, k) for k in range(2, 60)] + [(None, 5)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    plain = df.groupBy("k").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"), F.max("v").alias("m"))
+    salted = salted_aggregate(
+        df, ["k"],
+        {"s": F.sum("v"), "n": F.count(F.lit(1)), "m": F.max("v")},
+        {"s": F.sum, "n": F.sum, "m": F.max},
+        salts=8, salt_of=F.col("v"),
+    )
+    assert row_differences(plain, salted.select("k", "s", "n", "m")) == (0, 0)
