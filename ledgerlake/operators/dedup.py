@@ -54,17 +54,20 @@ def flag_repeats(df: DataFrame, name: str = "is_repeat") -> DataFrame:
     """Add ``name``: False on one row of each set of identical rows, True on the rest.
 
     Identical means equal in every column, NULL equal to NULL.  Each row gets
-    an id, the smallest id per set is found by aggregation, and a null-safe
-    join brings it back; adaptive execution splits a join partition that one
-    large set of copies makes skewed.
+    an id; the smallest id per set is found by an aggregation that Spark
+    combines on every map task, so a huge set of copies costs one partial row
+    per task.  The chosen ids are joined back on the id alone, which is
+    unique, so no join partition is hotter than another whatever the copies.
+    The ids follow the scan order of the input, which is the same each time
+    a lost task reads its split again.
     """
     cols = df.columns
     tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
-    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_first_id"))
-    firsts = firsts.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "_first_id")
-    cond = [tagged[c].eqNullSafe(firsts[f"_k_{c}"]) for c in cols]
-    joined = tagged.join(firsts, cond, "inner")
-    return joined.select(*cols, (F.col("_row_id") != F.col("_first_id")).alias(name))
+    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_row_id")).select(
+        "_row_id", F.lit(True).alias("_first")
+    )
+    joined = tagged.join(firsts, "_row_id", "left")
+    return joined.select(*cols, F.col("_first").isNull().alias(name))
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str], name: str = "versions") -> DataFrame:

@@ -285,8 +285,8 @@ def merged_target(rows: DataFrame, report: DataFrame) -> DataFrame:
     """The target after merging the clean files in name order: the last merged file wins per order."""
     merged_files = report.where(F.col("status") == "merged").select("source_file")
     accepted = rows.where(F.col("reason").isNull()).join(merged_files, "source_file", "left_semi")
-    distinct_rows = accepted.select("order_id", "customer", "amount", "source_file").distinct()
-    return latest(distinct_rows, ["order_id"], [F.col("source_file")]).select(
+    versions = accepted.select("order_id", "customer", "amount", "source_file")
+    return latest(versions, ["order_id"], [F.col("source_file")]).select(
         "order_id", "customer", "amount", F.col("source_file").alias("last_file")
     )
 
@@ -299,8 +299,10 @@ def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None =
     """
     feed = read_table(spark, base, "order_feed", "source_file", "order_id", "customer", "amount")
     rows = clean_merge_rows(feed)
-    report = clean_merge_report(rows)
     root = target_root or new_work_dir(spark, "orders-clean-merge")
+    # One row per file, needed twice (which files merge, and the result):
+    # computed once and kept in the shared checkpoint folder.
+    report = clean_merge_report(rows).checkpoint()
     rows.where(F.col("reason").isNotNull()).select(
         "source_file", "order_id", "customer", "raw_amount", "reason"
     ).write.mode("append").parquet(f"{root}/rejected")
