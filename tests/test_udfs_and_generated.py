@@ -98,3 +98,14 @@ def test_salted_aggregate_equals_plain_aggregate(spark):
         salts=8, salt_of=F.col("v"),
     )
     assert row_differences(plain, salted.select("k", "s", "n", "m")) == (0, 0)
+
+
+def test_partition_profile_shows_a_hot_key(spark):
+    from ledgerlake.operators.layout import partition_profile
+
+    # A made-up feed where key 1 holds 900 of 1000 rows.
+    rows = [(1,)] * 900 + [(k,) for k in range(2, 102)]
+    df = spark.createDataFrame(rows, "k int").repartition(8, "k")
+    prof = partition_profile(df).collect()
+    assert sum(r.rows for r in prof) == 1000
+    assert prof[0].rows >= 900 and abs(sum(r.share for r in prof) - 1.0) < 1e-9
