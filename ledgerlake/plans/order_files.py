@@ -15,7 +15,7 @@ from ledgerlake.functions import landing_day, parse_order_date
 from ledgerlake.operators.orders import current_orders, with_amount
 from ledgerlake.operators.quality import ReconciliationError
 from ledgerlake.plans.order_feed import ORDERS_CSV_HEADER, current_order_lines
-from ledgerlake.session import new_work_dir
+from ledgerlake.session import new_work_dir, shared_root
 from ledgerlake.sources.marks import read_mark
 from ledgerlake.sources.sinks import write_clustered, write_compacted, write_lines
 from ledgerlake.tables import read_table
@@ -154,19 +154,43 @@ def classify_sales(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     return joined.withColumn("class", klass).drop("_acct")
 
 
-def sales_reconciliation(classified: DataFrame, source_rows: int | None = None) -> dict:
-    """Rows per class and money of valid rows, checked to add up; raises if not."""
-    r = classified.agg(
+def sales_summary(feed: DataFrame, classified: DataFrame) -> DataFrame:
+    """Rows and amount per (order_day, class), plus one ``input`` row counting the distinct feed rows.
+
+    Both parts start from the same ``distinct`` of the feed, so Spark plans
+    that shuffle once and reuses it for the classes and for the input count.
+    """
+    per_class = classified.groupBy("order_day", "class").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("class") == "invalid").alias("invalid"),
-        F.count_if(F.col("class") == "unmatched").alias("unmatched"),
-        F.count_if(F.col("class") == "matched").alias("matched"),
-        F.sum(F.when(F.col("class") == "matched", F.col("amount_value"))).alias("matched_amount"),
-        F.sum(F.when(F.col("class") == "unmatched", F.col("amount_value"))).alias("unmatched_amount"),
-        F.sum(F.when(F.col("class") != "invalid", F.col("amount_value"))).alias("valid_amount"),
+        F.sum("amount_value").alias("amount"),
+    )
+    inputs = feed.distinct().agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(None).cast("date").alias("order_day"),
+        F.lit("input").alias("class"),
+        "rows",
+        F.lit(None).cast(per_class.schema["amount"].dataType).alias("amount"),
+    )
+    return per_class.unionByName(inputs)
+
+
+def sales_reconciliation(summary: DataFrame) -> dict:
+    """Rows per class and money of valid rows, checked to add up; raises if not."""
+    def rows_of(klass):
+        return F.sum(F.when(F.col("class") == klass, F.col("rows")).otherwise(0))
+
+    def amount_of(cond):
+        return F.sum(F.when(cond, F.col("amount")))
+
+    r = summary.agg(
+        rows_of("input").alias("rows"),
+        rows_of("invalid").alias("invalid"),
+        rows_of("unmatched").alias("unmatched"),
+        rows_of("matched").alias("matched"),
+        amount_of(F.col("class") == "matched").alias("matched_amount"),
+        amount_of(F.col("class") == "unmatched").alias("unmatched_amount"),
+        amount_of(F.col("class").isin("matched", "unmatched")).alias("valid_amount"),
     ).first().asDict()
-    total = r["rows"] if source_rows is None else source_rows
-    if r["invalid"] + r["unmatched"] + r["matched"] != total:
+    if r["invalid"] + r["unmatched"] + r["matched"] != r["rows"]:
         raise ReconciliationError(f"row classes do not add up: {r}")
     money = (r["matched_amount"] or 0) + (r["unmatched_amount"] or 0)
     if money != (r["valid_amount"] or 0):
@@ -175,16 +199,21 @@ def sales_reconciliation(classified: DataFrame, source_rows: int | None = None)
 
 
 def daily_sales_report(spark: SparkSession, base: str) -> DataFrame:
-    """Matched sales per order day, after reconciling rows and money of all classes."""
+    """Matched sales per order day, after reconciling rows and money of all classes.
+
+    The feed is classified and summarised per day and class in one job; the
+    summary (a few rows per day) is kept in the checkpoint folder, and both
+    the reconciliation and the report read it instead of the feed.
+    """
     feed = read_table(spark, base, "order_feed")
     accounts = read_table(spark, base, "accounts", "customer_id")
-    classified = classify_sales(feed, accounts)
-    distinct_rows = feed.distinct().count()
-    sales_reconciliation(classified, distinct_rows)
-    return (
-        classified.where(F.col("class") == "matched")
-        .groupBy("order_day")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount_value").cast("decimal(18,2)").alias("revenue"))
+    shared_root(spark)
+    summary = sales_summary(feed, classify_sales(feed, accounts)).checkpoint()
+    sales_reconciliation(summary)
+    return summary.where(F.col("class") == "matched").select(
+        "order_day",
+        F.col("rows").cast("bigint").alias("orders"),
+        F.col("amount").cast("decimal(18,2)").alias("revenue"),
     )
 
 
