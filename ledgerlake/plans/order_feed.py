@@ -357,29 +357,44 @@ def split_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
     Identical rows share their amount, so each set of k copies contributes one
     accepted row and k - 1 duplicates; everything follows from one grouped
-    count of whole rows, with no per-row flag and no join.
+    count of whole rows, with no per-row flag and no join.  Empty input gives
+    zero rows and amounts for every tag.
     """
     feed = _feed(spark, base)
     copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_k"))
     copies = with_amount(copies)
     rejected = F.col("amount_value").isNull()
     dup_rows = F.col("_k") - 1
-    per_tag = copies.agg(
+    # Per order first, then over orders: the distinct-id counts become sums of
+    # per-order flags, so no row is expanded per distinct aggregate and a hot
+    # order id is combined on every map task.
+    per_order = copies.groupBy("order_id").agg(
         F.sum(F.when(rejected, F.col("_k")).otherwise(0)).alias("r_rows"),
-        F.countDistinct(F.when(rejected, F.col("order_id"))).alias("r_ids"),
+        F.max(rejected).alias("r_any"),
         F.sum(F.when(~rejected, dup_rows).otherwise(0)).alias("d_rows"),
         F.sum(F.when(~rejected, F.col("amount_value") * dup_rows)).alias("d_amount"),
-        F.countDistinct(F.when(~rejected & (dup_rows > 0), F.col("order_id"))).alias("d_ids"),
+        F.max(~rejected & (dup_rows > 0)).alias("d_any"),
         F.sum(F.when(~rejected, F.lit(1)).otherwise(0)).alias("a_rows"),
         F.sum(F.when(~rejected, F.col("amount_value"))).alias("a_amount"),
-        F.countDistinct(F.when(~rejected, F.col("order_id"))).alias("a_ids"),
+        F.max(~rejected).alias("a_any"),
+    )
+    keyed = F.col("order_id").isNotNull()
+    per_tag = per_order.agg(
+        F.sum("r_rows").alias("r_rows"),
+        F.count_if(keyed & F.col("r_any")).alias("r_ids"),
+        F.sum("d_rows").alias("d_rows"),
+        F.sum("d_amount").alias("d_amount"),
+        F.count_if(keyed & F.col("d_any")).alias("d_ids"),
+        F.sum("a_rows").alias("a_rows"),
+        F.sum("a_amount").alias("a_amount"),
+        F.count_if(keyed & F.col("a_any")).alias("a_ids"),
     )
     money = "decimal(18,2)"
 
     def tag(name: str, rows: str, amount, ids: str) -> Column:
         return F.struct(
             F.lit(name).alias("tag"),
-            F.col(rows).cast("bigint").alias("row_count"),
+            F.coalesce(F.col(rows).cast("bigint"), F.lit(0).cast("bigint")).alias("row_count"),
             amount.cast(money).alias("amount_total"),
             F.col(ids).alias("distinct_order_ids"),
         )

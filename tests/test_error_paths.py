@@ -86,3 +86,14 @@ def test_gates_raise_on_failing_checks_and_contracts(spark):
         contract_gate(schema_contract(df, [("id", "BIGINT"), ("name", "INT")]))
     with pytest.raises(QualityError, match="empty"):
         contract_gate(schema_contract(df.limit(0), [("id", "BIGINT"), ("name", "STRING")]))
+
+
+def test_split_reconciliation_of_an_empty_feed_is_all_zeros(spark, work_dir):
+    from ledgerlake.plans.order_feed import split_reconciliation
+    from ledgerlake.streaming.upserts import FEED_SCHEMA
+
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{work_dir}/order_feed.parquet")
+    rows = sorted(tuple(r) for r in split_reconciliation(spark, work_dir).collect())
+    assert [(t, n, float(a), k) for t, n, a, k in rows] == [
+        ("accepted", 0, 0.0, 0), ("duplicate", 0, 0.0, 0), ("rejected", 0, 0.0, 0)
+    ]
