@@ -13,6 +13,9 @@ Three shapes occur:
   composite order (group key first), then equi-joins on ``position - 1`` and
   ``position + 1``.  The range partitioner splits a hot group across tasks and
   the joins are on a unique key, so no task holds a whole group.
+* sums and counts over the last n rows of a group (a moving frame): each row
+  is sent to the n positions whose frame holds it, and the contributions are
+  added up per position; again every join and grouping key is a position.
 """
 
 from __future__ import annotations
@@ -194,3 +197,45 @@ def ranks_within(
     return out.withColumn("row_number", F.col("_p") - F.col("_g0") + 1).drop(
         "_p", "_g0", *[f"_k_{c}" for c in [*g, value]]
     )
+
+
+def moving_sum_count(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence,
+    value: Column,
+    rows: int,
+    sum_name: str = "frame_sum",
+    count_name: str = "frame_count",
+) -> DataFrame:
+    """Add the sum and the non-NULL count of ``value`` over each row and the ``rows - 1`` before it.
+
+    The frame stays within the row's group (compared NULL-safe); the first
+    rows of a group have a shorter frame.  ``order`` must make the order
+    within a group total.  Each row is copied ``rows`` times, once per later
+    position whose frame holds it, so the work is spread evenly however large
+    one group is; a group's rows are never gathered in one task.
+    """
+    group_cols = list(group)
+    positioned = with_positions(
+        df.withColumn("_frame_value", value),
+        [*[F.col(c).asc_nulls_first() for c in group_cols], *_cols(order)],
+        "_pos",
+    )
+    contributions = positioned.select(
+        *[F.col(c).alias(f"_c_{c}") for c in group_cols],
+        "_frame_value",
+        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (rows - 1))).alias("_target"),
+    )
+    targets = positioned.select(F.col("_pos").alias("_target"), *[F.col(c).alias(f"_t_{c}") for c in group_cols])
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(f"_c_{c}").eqNullSafe(F.col(f"_t_{c}"))
+    frames = (
+        contributions.join(targets, "_target")
+        .where(same)
+        .groupBy("_target")
+        .agg(F.sum("_frame_value").alias(sum_name), F.count("_frame_value").alias(count_name))
+    )
+    out = positioned.join(frames, positioned["_pos"] == frames["_target"], "left")
+    return out.drop("_pos", "_target", "_frame_value")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import exact_mean, exact_sum
 from ledgerlake.operators.quality import accepted_values, checks_table
+from ledgerlake.operators.ranking import moving_sum_count, with_neighbours
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import audited
 from ledgerlake.tables import read_table
@@ -88,31 +89,41 @@ def weather_yearly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_moving_average(spark: SparkSession, base: str, rows: int = 7) -> DataFrame:
-    """Mean of ``temp_max`` over each distinct row and the ``rows - 1`` before it, per station."""
+    """Mean of ``temp_max`` over each distinct row and the ``rows - 1`` before it, per station.
+
+    A few stations may hold all observations, so the frame is not a window
+    partitioned by station (one task per station) but ``moving_sum_count``,
+    which spreads every station over all tasks.
+    """
     obs = _obs(spark, base).distinct().withColumn("date", F.col("date").cast("date"))
     order = [F.col(c).asc_nulls_first() for c in ("date", "temp_max", "temp_min", "precipitation", "wind", "weather")]
-    frame = Window.partitionBy("station_id").orderBy(*order).rowsBetween(-(rows - 1), Window.currentRow)
-    value = F.col("temp_max").cast("decimal(10,1)")
-    total = F.sum(value).over(frame).cast("decimal(30,1)")
-    n = F.count(value).over(frame).cast("decimal(20,0)")
+    framed = moving_sum_count(
+        obs, ["station_id"], order, F.col("temp_max").cast("decimal(10,1)"), rows, "_total", "_n"
+    )
+    total = F.col("_total").cast("decimal(30,1)")
+    n = F.col("_n").cast("decimal(20,0)")
     mean = F.round(F.try_divide(total, F.nullif(n, F.lit(0).cast("decimal(20,0)"))), 2)
-    return obs.select("station_id", "date", "temp_max", mean.cast("decimal(10,2)").alias("moving_avg_temp_max"))
+    return framed.select("station_id", "date", "temp_max", mean.cast("decimal(10,2)").alias("moving_avg_temp_max"))
 
 
 def weather_day_over_day(spark: SparkSession, base: str) -> DataFrame:
-    """Precipitation per station and present day, the previous present day's value and the change."""
+    """Precipitation per station and present day, the previous present day's value and the change.
+
+    The previous day comes from ``with_neighbours`` (positions and a join on
+    the position), so one station's days are not gathered in one task.
+    """
     obs = read_table(spark, base, "weather_obs", "station_id", "date", "precipitation")
     daily = obs.groupBy("station_id", F.col("date").cast("date").alias("date")).agg(
         F.max(F.col("precipitation").cast("decimal(10,1)")).alias("precipitation")
     )
-    w = Window.partitionBy("station_id").orderBy("date")
-    prev = F.lag("precipitation").over(w)
-    return daily.select(
+    paired = with_neighbours(daily, ["station_id"], [F.col("date").asc_nulls_first()], ["precipitation"],
+                             want_next=False)
+    return paired.select(
         "station_id",
         "date",
         "precipitation",
-        prev.alias("prev_precipitation"),
-        (F.col("precipitation") - prev).cast("decimal(11,1)").alias("change"),
+        "prev_precipitation",
+        (F.col("precipitation") - F.col("prev_precipitation")).cast("decimal(11,1)").alias("change"),
     )
 
 
