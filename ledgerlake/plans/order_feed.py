@@ -25,6 +25,7 @@ from ledgerlake.functions import (
 )
 from ledgerlake.operators.dedup import conflicting_keys, flag_repeats
 from ledgerlake.operators.joins import references_missing
+from ledgerlake.operators.layout import partition_profile
 from ledgerlake.operators.orders import current_orders, with_amount
 from ledgerlake.operators.ranking import top_n_per_group, whole_table_ranks, with_neighbours
 from ledgerlake.tables import read_table
@@ -236,6 +237,21 @@ def key_skew_profile(spark: SparkSession, base: str, top: int = 20) -> DataFrame
     )
 
 
+def partition_skew_profile(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Rows per shuffle partition if the feed were shuffled on customer_id, largest first.
+
+    The feed's customer keys are hash-partitioned into ``partitions`` (by
+    default the session's shuffle partition count), exactly as a join or
+    aggregation on customer_id would place them, and the rows of each
+    partition are counted.  A partition far above ``1 / partitions`` of the
+    rows is where such a shuffle would stall; that is where salting or
+    adaptive skew splitting is needed.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = _feed(spark, base, "customer_id").repartition(n, "customer_id")
+    return partition_profile(keys)
+
+
 def _single_window(order):
     from pyspark.sql import Window
 

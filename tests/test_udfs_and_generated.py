@@ -109,3 +109,17 @@ def test_partition_profile_shows_a_hot_key(spark):
     prof = partition_profile(df).collect()
     assert sum(r.rows for r in prof) == 1000
     assert prof[0].rows >= 900 and abs(sum(r.share for r in prof) - 1.0) < 1e-9
+
+
+def test_partition_skew_profile_holds_the_hottest_key(spark, sf001):
+    from ledgerlake.plans.order_feed import partition_skew_profile
+    from ledgerlake.tables import read_table
+
+    feed = read_table(spark, sf001, "order_feed", "customer_id")
+    total = feed.count()
+    hottest = feed.groupBy("customer_id").count().agg(F.max("count")).first()[0]
+    prof = partition_skew_profile(spark, sf001, partitions=16).collect()
+    assert len(prof) <= 16
+    assert sum(r.rows for r in prof) == total
+    assert prof[0].rows >= hottest
+    assert [r.rows for r in prof] == sorted((r.rows for r in prof), reverse=True)
