@@ -79,8 +79,16 @@ def key_check(keys: list[str], required: list[str] = ()):
         null_cond = F.lit(False)
         for c in [*keys, *required]:
             null_cond = null_cond | F.col(c).isNull()
-        nulls = written.where(null_cond).limit(1).count()
-        repeats = written.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
+        # One grouped pass answers both questions; the per-key counts are
+        # combined on every map task before the shuffle.
+        per_key = written.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rows"), F.count_if(null_cond).alias("_nulls")
+        )
+        found = per_key.agg(
+            F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulls"),
+            F.count_if(F.col("_rows") > 1).alias("repeats"),
+        ).first()
+        nulls, repeats = found["nulls"], found["repeats"]
         if nulls or repeats:
             raise QualityError(f"keys {keys}: rows with NULLs {nulls}, repeated keys {repeats}")
 
