@@ -24,7 +24,7 @@ from ledgerlake.operators.dedup import keep_first, latest
 from ledgerlake.operators.loads import checked_merge, insert_new, upsert
 from ledgerlake.operators.orders import VERSION_ORDER, current_orders, loadable, with_amount
 from ledgerlake.operators.quality import QualityError
-from ledgerlake.session import new_work_dir
+from ledgerlake.session import new_work_dir, shared_root
 from ledgerlake.sources import audited
 from ledgerlake.sources.marks import read_mark
 from ledgerlake.tables import read_table
@@ -310,6 +310,7 @@ def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None =
     root = target_root or new_work_dir(spark, "orders-clean-merge")
     # One row per file, needed twice (which files merge, and the result):
     # computed once and kept in the shared checkpoint folder.
+    shared_root(spark)
     report = clean_merge_report(rows).checkpoint()
     rows.where(F.col("reason").isNotNull()).select(
         "source_file", "order_id", "customer", "raw_amount", "reason"

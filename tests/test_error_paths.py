@@ -97,3 +97,12 @@ def test_split_reconciliation_of_an_empty_feed_is_all_zeros(spark, work_dir):
     assert [(t, n, float(a), k) for t, n, a, k in rows] == [
         ("accepted", 0, 0.0, 0), ("duplicate", 0, 0.0, 0), ("rejected", 0, 0.0, 0)
     ]
+
+
+def test_clean_merge_into_a_named_target(spark, sf001, work_dir):
+    from ledgerlake.plans.loads import orders_clean_merge
+
+    report = orders_clean_merge(spark, sf001, target_root=work_dir)
+    rows = report.collect()
+    assert rows and all(r.raw == r.rejected + r.accepted + r.duplicates for r in rows)
+    assert audited.current_version(spark, work_dir) == 0
