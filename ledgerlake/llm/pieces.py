@@ -16,9 +16,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,21 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class _Words(dict):
+    """Ids of words as bytes of 32-bit numbers, worked out when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.encode(word)
+        if len(word) <= 64:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class PieceModel:
     """The pieces, scores and byte pieces of a model file, with search and decoding."""
 
@@ -47,7 +63,6 @@ class PieceModel:
         self.ids = {model.id_to_piece(i): i for i in ids if not special[i]}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.pieces = [model.id_to_piece(i) for i in ids]
-        self.endings = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.longest = max(map(len, self.ids))
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
@@ -55,7 +70,7 @@ class PieceModel:
         values = {i: bytes([b]) for b, i in self.bytes.items()}
         self.values = [values.get(i, b"" if special[i] else self.pieces[i].replace(SPACE, " ").encode()) for i in ids]
         self._stay: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, array] = {}
+        self._words = _Words(self._word)
 
     def _merged(self, text: str) -> list[str]:
         """Encode a short text by its definition: merge the pair with the best score, leftmost first."""
@@ -67,12 +82,10 @@ class PieceModel:
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def _neighbours(self, a: str, b: str) -> bool:
-        stay = self._stay.get((a, b))
-        if stay is None:
-            if len(self._stay) > 4 * _REMEMBERED:
-                self._stay.clear()
-            stay = self._stay[a, b] = self._merged(a + b) == [a, b]
+    def _neighbours(self, pair: tuple[str, str]) -> bool:
+        if len(self._stay) > _REMEMBERED:
+            self._stay.clear()
+        stay = self._stay[pair] = self._merged("".join(pair)) == [*pair]
         return stay
 
     def search(self, chars: Iterable[str]) -> Iterator[str]:
@@ -80,22 +93,22 @@ class PieceModel:
 
         A character that no piece holds is given out as it is.
         """
-        ids, endings = self.ids, self.endings
-        window, last, before = "", [""], ""
+        ids, stay, neighbours = self.ids, self._stay, self._neighbours
+        window, last, before, end = "", [""], "", 0
         for char in chars:
             window += char
-            end = len(window)
-            begin = end - 1
-            while begin and window[begin - 1 :] in endings:
-                begin -= 1
-            while begin < end - 1:
-                piece = window[begin:]
-                if piece in ids:
+            begin, piece, end = end, char, end + 1
+            while True:
+                if piece in ids or piece is char:
                     left = last[begin] or before
-                    if not left or self._neighbours(left, piece):
+                    if not left:
+                        break
+                    pair = (left, piece)
+                    if stay[pair] if pair in stay else neighbours(pair):
                         break
-                begin += 1
-            last.append(window[begin:])
+                begin -= 1
+                piece = window[begin:]
+            last.append(piece)
             if end >= 8 * self.longest:
                 ends = set(range(end - self.longest + 1, end + 1))
                 while len(ends) > 1:
@@ -106,8 +119,8 @@ class PieceModel:
                 if boundary:
                     yield from self._path(last, boundary)
                     before = last[boundary]
-                    window, last = window[boundary:], ["", *last[boundary + 1 :]]
-        yield from self._path(last, len(window))
+                    window, last, end = window[boundary:], ["", *last[boundary + 1 :]], end - boundary
+        yield from self._path(last, end)
 
     @staticmethod
     def _path(last: list[str], end: int) -> list[str]:
@@ -117,26 +130,23 @@ class PieceModel:
             end -= len(last[end])
         return found[::-1]
 
-    def _word(self, word: str) -> array:
-        ids = array("i")
+    def _word(self, word: str) -> bytes:
+        found, known = array("i"), self.ids
         for piece in self.search(SPACE + word.replace(" ", SPACE)):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode()])
-        if len(word) <= 64:
-            if len(self._words) >= _REMEMBERED:
-                self._words.clear()
-            self._words[word] = ids
-        return ids
+            if piece in known:
+                found.append(known[piece])
+            else:
+                found.extend([self.bytes[b] for b in piece.encode()])
+        return found.tobytes()
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text; no piece reaches from one word into the next, so known words are looked up."""
-        ids = array("i")
-        if text:
-            text = text.replace(SPACE, " ")
-            plain = "  " not in text and text[0] != " " and text[-1] != " "
-            for word in text.split(" ") if plain else [w[1:] for w in re.findall(" +[^ ]*", " " + text)]:
-                ids.extend(self._words.get(word) or self._word(word))
-        return ids
+        if not text:
+            return np.zeros(0, np.int32)
+        text = text.replace(SPACE, " ")
+        plain = "  " not in text and text[0] != " " and text[-1] != " "
+        words = text.split(" ") if plain else [w[1:] for w in re.findall(" +[^ ]*", " " + text)]
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
@@ -155,11 +165,10 @@ def encode_pieces(text: Column | str, model: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends, encoder = array("i"), array("i", [0]), _model(path)
-        for text in texts:
-            ids.extend(encoder.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=texts.is_null())
+        encoder = _model(path)
+        ids = [encoder.encode(text or "") for text in texts.to_pylist()]
+        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *ids]), mask=texts.is_null())
 
     return encode(text)
 
@@ -175,7 +184,7 @@ def decode_pieces(ids: Column | str, model: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decoder = _model(path)
-        return pa.array([None if ids.as_py() is None else decoder.decode(ids.as_py()) for ids in lists], pa.string())
+        return pa.array([decoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists], pa.string())
 
     return decode(ids)
 
