@@ -1,6 +1,6 @@
 """Column-level functions: parsing landed text, normalising names, money and dates."""
 
-from ledgerlake.functions.dates import date_key, date_parts, in_period, month_label, month_start
+from ledgerlake.functions.dates import date_key, month_start
 from ledgerlake.functions.numbers import bucket, exact_mean, exact_sum, pct_change, zero_if_null
 from ledgerlake.functions.parsing import (
     amount_parses,
@@ -25,13 +25,10 @@ __all__ = [
     "amount_parses",
     "bucket",
     "date_key",
-    "date_parts",
     "exact_mean",
     "exact_sum",
     "full_name",
-    "in_period",
     "landing_day",
-    "month_label",
     "month_start",
     "normalize_code",
     "normalize_name",

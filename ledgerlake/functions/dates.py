@@ -15,24 +15,8 @@ def month_start(c) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def month_label(c) -> Column:
-    """A month written ``yyyy-MM``."""
-    return F.date_format(_col(c), "yyyy-MM")
-
-
 def date_key(c) -> Column:
     """The date as the integer yyyymmdd."""
     d = F.to_date(_col(c))
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
-
-def date_parts(c) -> dict[str, Column]:
-    """Year, month and day of a date or timestamp."""
-    d = F.to_date(_col(c))
-    return {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)}
-
-
-def in_period(c, start, end) -> Column:
-    """``start <= c < end`` on the column as stored, so the scan can prune on it."""
-    value = _col(c)
-    return (value >= F.lit(start)) & (value < F.lit(end))

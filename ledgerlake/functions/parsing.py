@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 # A money amount as landed: an optional minus sign, digits, and optionally a
 # dot with one or two digits.  Anything else ("12,50", "1.2e3", "NaN", "€45")
 # is not an amount.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # A whole number written with digits and an optional minus sign.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Date spellings accepted from landed files: ISO and day.month.year.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DOTTED_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DOTTED_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 
 MONEY = "decimal(18,2)"
 
@@ -74,3 +74,15 @@ def landing_day(path_col) -> Column:
     """The landing date in a path such as ``raw/orders/2024-03-09/orders-1.csv``."""
     day = F.regexp_extract(_col(path_col), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
     return parse_iso_date(day)
+
+
+def parse_whole_json(c) -> Column:
+    """The value of a text that is one complete JSON value and nothing else, or else NULL.
+
+    The parser stops after the first value, so text behind it shows only when
+    the whole is set inside an array and inside an object.
+    """
+    text = _col(c)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))

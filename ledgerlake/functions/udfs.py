@@ -11,6 +11,7 @@ raises, so a NULL stops the query, where the built-in form quietly labels it
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ class MissingAmountError(ValueError):
 
 
 def _labels(amounts: pd.Series) -> pd.Series:
-    values = amounts.astype("float64")
-    return pd.Series(["high" if v >= HIGH_AMOUNT else "low" for v in values], index=amounts.index)
+    return pd.Series(np.where(amounts.astype("float64") >= HIGH_AMOUNT, "high", "low"), index=amounts.index)
 
 
 @F.pandas_udf(T.StringType())

@@ -8,15 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Rows per value (NULL is its own value), most frequent first."""
-    return (
-        df.groupBy(col)
-        .agg(F.count(F.lit(1)).alias(name))
-        .orderBy(F.col(name).desc(), F.col(col).asc_nulls_last())
-    )
-
-
 def salted_aggregate(
     df: DataFrame,
     keys: Sequence[str],

@@ -50,22 +50,20 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     return pick_per_key(df, keys, order, newest=True)
 
 
-def flag_repeats(df: DataFrame, name: str = "is_repeat") -> DataFrame:
+def flag_repeats(df: DataFrame, row_id: Sequence[Column], name: str = "is_repeat") -> DataFrame:
     """Add ``name``: False on one row of each set of identical rows, True on the rest.
 
-    Identical means equal in every column, NULL equal to NULL.  Each row gets
-    an id; the smallest id per set is found by an aggregation that Spark
-    combines on every map task, so a huge set of copies costs one partial row
-    per task.  The chosen ids are joined back on the id alone, which is
-    unique, so no join partition is hotter than another whatever the copies.
-    The ids follow the scan order of the input, which is the same each time
-    a lost task reads its split again.
+    Identical means equal in every column, NULL equal to NULL.  ``row_id``
+    tells rows apart by something stored, such as file and row number; the
+    table is read twice, and numbers given out while reading could differ.
+    The smallest id per set is found by an aggregation that Spark combines on
+    every map task, so a huge set of copies costs one partial row per task.
+    The chosen ids are joined back on the id alone, which is unique, so no
+    join partition is hotter than another whatever the copies.
     """
     cols = df.columns
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
-    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_row_id")).select(
-        "_row_id", F.lit(True).alias("_first")
-    )
+    tagged = df.select("*", F.struct(*row_id).alias("_row_id"))
+    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_row_id")).select("_row_id", F.lit(True).alias("_first"))
     joined = tagged.join(firsts, "_row_id", "left")
     return joined.select(*cols, F.col("_first").isNull().alias(name))
 

@@ -2,7 +2,7 @@
 
 Strategy is left to the planner: with adaptive execution a side that turns
 out small at run time is broadcast, and a skewed sort-merge partition is
-split.  ``dimension`` broadcasts a lookup side after checking its size.
+split.
 """
 
 from __future__ import annotations
@@ -17,23 +17,6 @@ class KeyRepeatsError(ValueError):
     """The right side of a many-to-one join has a repeated key."""
 
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup side (a staff list, a product list) once its size is checked.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large table.  A side past the bound is returned unhinted, and the planner
-    joins it by shuffling both sides (and still broadcasts it if the measured
-    size turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def repeated_keys(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
     """Non-NULL keys that occur on more than one row, with their row count."""
     cond = F.lit(True)

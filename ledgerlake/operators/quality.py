@@ -32,11 +32,6 @@ def accepted_values(col: str, values: Iterable[str]) -> Column:
     return F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
 
 
-def domain(cond: Column) -> Column:
-    """Count of rows violating ``cond``; a NULL result passes."""
-    return F.count_if(~F.coalesce(cond, F.lit(True)))
-
-
 def unique_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Non-NULL keys that occur on more than one row."""
     cond = F.lit(True)

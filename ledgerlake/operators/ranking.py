@@ -9,13 +9,11 @@ Three shapes occur:
   single task, so positions are computed from a range-partitioned sort plus
   per-partition row counts (``with_positions``), and rank/dense rank from
   aggregates over those positions.
-* previous/next value within a group in a fixed order: positions over the
-  composite order (group key first), then equi-joins on ``position - 1`` and
-  ``position + 1``.  The range partitioner splits a hot group across tasks and
-  the joins are on a unique key, so no task holds a whole group.
-* sums and counts over the last n rows of a group (a moving frame): each row
-  is sent to the n positions whose frame holds it, and the contributions are
-  added up per position; again every join and grouping key is a position.
+* previous/next values and moving frames within a group: positions over the
+  composite order (group key first) are cut into blocks of equal size, and the
+  rows next to a border are copied into the neighbouring block.  Ordinary
+  windows within a block then see all they need, and however large a group is,
+  no task holds more than some blocks of it.
 """
 
 from __future__ import annotations
@@ -29,6 +27,9 @@ from ledgerlake.session import shared_root
 
 _INDEX_MASK = (1 << 33) - 1
 
+# Rows per block when a sorted table is cut up for windows.
+BLOCK_ROWS = 10_000
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -112,6 +113,18 @@ def top_n_per_group(
     return df.withColumn(name, fn().over(w)).where(F.col(name) <= n)
 
 
+def _in_blocks(positioned: DataFrame, before: int, after: int) -> DataFrame:
+    """Add ``_block`` and ``_own``: each block also gets ``before`` rows ahead of it and ``after`` behind it."""
+    block, place = F.expr(f"(_pos - 1) div {BLOCK_ROWS}"), (F.col("_pos") - 1) % BLOCK_ROWS
+    homes = F.array(
+        F.struct(block.alias("block"), F.lit(True).alias("own")),
+        F.struct(F.when(place >= BLOCK_ROWS - before, block + 1).alias("block"), F.lit(False).alias("own")),
+        F.struct(F.when(place < after, block - 1).alias("block"), F.lit(False).alias("own")),
+    )
+    spread = positioned.withColumn("_home", F.explode(F.filter(homes, lambda h: h["block"].isNotNull())))
+    return spread.withColumn("_block", F.col("_home.block")).withColumn("_own", F.col("_home.own")).drop("_home")
+
+
 def with_neighbours(
     df: DataFrame,
     group: Sequence[str],
@@ -126,30 +139,14 @@ def with_neighbours(
     ``order`` must make the order within a group total.  The first row of a
     group gets NULL as previous, the last NULL as next.
     """
-    group_cols = list(group)
-    positioned = with_positions(df, [*[F.col(c).asc() for c in group_cols], *_cols(order)], "_pos")
-
-    def shifted(delta: int, prefix: str) -> DataFrame:
-        return positioned.select(
-            (F.col("_pos") + delta).alias("_pos"),
-            *[F.col(c).alias(f"_n_{c}") for c in group_cols],
-            *[F.col(c).alias(f"{prefix}{c}") for c in values],
-        )
-
-    def attach(base: DataFrame, delta: int, prefix: str) -> DataFrame:
-        other = shifted(delta, prefix)
-        joined = base.join(other, "_pos", "left")
-        same = F.lit(True)
-        for c in group_cols:
-            same = same & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
-        for c in values:
-            joined = joined.withColumn(f"{prefix}{c}", F.when(same, F.col(f"{prefix}{c}")))
-        return joined.drop(*[f"_n_{c}" for c in group_cols])
-
-    out = attach(positioned, 1, prev_prefix)
-    if want_next:
-        out = attach(out, -1, next_prefix)
-    return out.drop("_pos")
+    positioned = with_positions(df, [*[F.col(c).asc() for c in group], *_cols(order)], "_pos")
+    within = Window.partitionBy("_block", *group).orderBy("_pos")
+    out = _in_blocks(positioned, 1, int(want_next))
+    for c in values:
+        out = out.withColumn(f"{prev_prefix}{c}", F.lag(c).over(within))
+        if want_next:
+            out = out.withColumn(f"{next_prefix}{c}", F.lead(c).over(within))
+    return out.where("_own").drop("_pos", "_block", "_own")
 
 
 def ranks_within(
@@ -212,30 +209,20 @@ def moving_sum_count(
 
     The frame stays within the row's group (compared NULL-safe); the first
     rows of a group have a shorter frame.  ``order`` must make the order
-    within a group total.  Each row is copied ``rows`` times, once per later
-    position whose frame holds it, so the work is spread evenly however large
-    one group is; a group's rows are never gathered in one task.
+    within a group total, and ``rows`` must be at most ``BLOCK_ROWS``.
     """
-    group_cols = list(group)
+    if rows > BLOCK_ROWS:
+        raise ValueError(f"a frame of {rows} rows does not fit a block of {BLOCK_ROWS}")
     positioned = with_positions(
         df.withColumn("_frame_value", value),
-        [*[F.col(c).asc_nulls_first() for c in group_cols], *_cols(order)],
+        [*[F.col(c).asc_nulls_first() for c in group], *_cols(order)],
         "_pos",
     )
-    contributions = positioned.select(
-        *[F.col(c).alias(f"_c_{c}") for c in group_cols],
-        "_frame_value",
-        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (rows - 1))).alias("_target"),
-    )
-    targets = positioned.select(F.col("_pos").alias("_target"), *[F.col(c).alias(f"_t_{c}") for c in group_cols])
-    same = F.lit(True)
-    for c in group_cols:
-        same = same & F.col(f"_c_{c}").eqNullSafe(F.col(f"_t_{c}"))
-    frames = (
-        contributions.join(targets, "_target")
-        .where(same)
-        .groupBy("_target")
-        .agg(F.sum("_frame_value").alias(sum_name), F.count("_frame_value").alias(count_name))
+    frame = Window.partitionBy("_block", *group).orderBy("_pos").rowsBetween(1 - rows, 0)
+    return (
+        _in_blocks(positioned, rows - 1, 0)
+        .withColumn(sum_name, F.sum("_frame_value").over(frame))
+        .withColumn(count_name, F.count("_frame_value").over(frame))
+        .where("_own")
+        .drop("_pos", "_block", "_own", "_frame_value")
     )
-    out = positioned.join(frames, positioned["_pos"] == frames["_target"], "left")
-    return out.drop("_pos", "_target", "_frame_value")

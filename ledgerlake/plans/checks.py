@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_amount
-from ledgerlake.operators.joins import dimension, references_missing, repeated_keys
+from ledgerlake.operators.joins import references_missing, repeated_keys
 from ledgerlake.operators.quality import (
     accepted_values,
     checks_table,
@@ -78,7 +78,7 @@ def account_checks(spark: SparkSession, base: str) -> DataFrame:
     """Violation counts of the account tests: key, email and rep reference."""
     accounts = read_table(spark, base, "accounts", "customer_id", "email", "city", "support_rep_id")
     reps = read_table(spark, base, "support_reps", "rep_id")
-    with_rep = accounts.join(dimension(reps), accounts["support_rep_id"] == reps["rep_id"], "left")
+    with_rep = accounts.join(reps, accounts["support_rep_id"] == reps["rep_id"], "left")
     row_checks = with_rep.agg(
         F.count_if(F.col("email").isNull()).alias("email_not_null"),
         F.count_if(F.col("city").isNull()).alias("city_not_null"),

@@ -5,7 +5,7 @@ shuffling on their keys, after aggregating to the coarsest grain the answer
 needs: lines become one row per invoice before they meet invoice headers,
 and invoices one row per customer before they meet accounts, so a customer
 with a large share of the invoices costs one row per map task.  Products and
-support reps are fixed-size dimensions and are broadcast.
+support reps are small, and Spark broadcasts them by their measured size.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import bucket, date_key, full_name, month_start, pct_change, zero_if_null
 from ledgerlake.operators.aggregates import sorted_distinct_list
-from ledgerlake.operators.joins import dimension
+from ledgerlake.operators.dedup import latest
 from ledgerlake.operators.orders import latest_accounts
 from ledgerlake.operators.quality import QualityError, unique_violations
 from ledgerlake.operators.ranking import ranks_within, top_n_per_group
@@ -82,7 +82,7 @@ def _accounts(spark: SparkSession, base: str, *cols: str) -> DataFrame:
 
 def _reps(spark: SparkSession, base: str) -> DataFrame:
     reps = read_table(spark, base, "support_reps", "rep_id", "first_name", "last_name")
-    return dimension(reps.select("rep_id", full_name("first_name", "last_name").alias("rep_name")))
+    return reps.select("rep_id", full_name("first_name", "last_name").alias("rep_name"))
 
 
 # ----------------------------------------------------------------- customers
@@ -349,7 +349,7 @@ def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Line revenue and line count by product category (unknown product: NULL category)."""
     lines = priced_lines(read_table(spark, base, "invoice_lines", "invoice_id", "product_id", "unit_price", "quantity"))
     invoiced = lines.join(read_table(spark, base, "invoices", "invoice_id"), "invoice_id", "left_semi")
-    products = dimension(read_table(spark, base, "products", "product_id", "category"))
+    products = read_table(spark, base, "products", "product_id", "category")
     with_cat = invoiced.join(products, "product_id", "left")
     return with_cat.groupBy("category").agg(
         F.sum("line_revenue").cast(LINE_MONEY).alias("revenue"), F.count(F.lit(1)).alias("lines")
@@ -407,7 +407,7 @@ def best_product_per_category(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table(spark, base, "invoice_lines", "product_id", "quantity")
     per_product = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     per_product = per_product.where(F.col("total_quantity").isNotNull())
-    products = dimension(read_table(spark, base, "products", "product_id", "product_name", "category"))
+    products = read_table(spark, base, "products", "product_id", "product_name", "category")
     known = per_product.join(products, "product_id", "inner")
     w = Window.partitionBy("category").orderBy(F.col("total_quantity").desc())
     best = known.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
@@ -428,7 +428,7 @@ def invoice_line_amounts(spark: SparkSession, base: str) -> DataFrame:
     """Per line: price times quantity, that amount with 10% tax, and the gap to list price."""
     lines = read_table(spark, base, "invoice_lines", "invoice_line_id", "invoice_id", "product_id",
                        "unit_price", "quantity")
-    products = dimension(read_table(spark, base, "products", "product_id", "list_price"))
+    products = read_table(spark, base, "products", "product_id", "list_price")
     joined = lines.join(products, "product_id", "left")
     amount = (F.col("unit_price") * F.col("quantity")).cast(LINE_MONEY)
     return joined.select(
@@ -472,7 +472,7 @@ def invoice_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
     )
     return both.select(
         "invoice_id",
-        "header_total",
+        F.col("header_total").cast("decimal(18,2)").alias("header_total"),
         "line_total",
         (F.col("header_total") - F.col("line_total")).cast(LINE_MONEY).alias("difference"),
         status.alias("status"),
@@ -630,3 +630,58 @@ SELECT count(*) AS months, CAST(coalesce(sum(revenue), 0) AS DECIMAL(18,2)) AS m
                                                            FROM invoices) AS matches
 FROM m
 """
+
+
+def accounts_outside(spark: SparkSession, base: str, country: str = "DE") -> DataFrame:
+    """Accounts that are not known to be in ``country``, and whether a plain ``!=`` finds them.
+
+    A comparison with NULL is neither true nor false, so ``!=`` drops accounts
+    of unknown country; the null-safe comparison keeps them.
+    """
+    accounts = read_table(spark, base, "accounts", "customer_id", "updated_at", "country")
+    newest = latest(accounts, ["customer_id"], ["updated_at"])
+    stored = F.upper(F.trim("country"))
+    return newest.where(~stored.eqNullSafe(country)).select(
+        "customer_id", "country", F.coalesce(stored != country, F.lit(False)).alias("found_by_not_equal")
+    )
+
+
+ACCOUNTS_OUTSIDE_SQL = """
+SELECT customer_id, country, country IS NOT NULL AS found_by_not_equal FROM (
+  SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1)
+WHERE upper(trim(country, ' ')) IS DISTINCT FROM 'DE'
+"""
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month, and for how much."""
+    invoices = read_table(spark, base, "invoices", "customer_id", "invoice_date", "total")
+    months = invoices.groupBy("customer_id", F.trunc("invoice_date", "month").alias("month")).agg(
+        zero_if_null(F.sum("total")).alias("revenue")
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (
+        months.join(first, "customer_id")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )
+
+
+COHORT_RETENTION_SQL = """
+WITH i AS (SELECT customer_id, total, date_trunc('month', invoice_date)::DATE AS m FROM invoices),
+c AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS cohort_month FROM i),
+s AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, datediff('month', cohort_month, m)::INT AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_size AS retention,
+       coalesce(sum(total), 0)::DECIMAL(18,2) AS revenue
+FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, m, cohort_size
+"""

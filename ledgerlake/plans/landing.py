@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.parsing import parse_whole_json
 from ledgerlake.operators.dedup import latest
 from ledgerlake.operators.loads import DuplicateKeyError, repeated_batch_keys
 from ledgerlake.operators.quality import QualityError
@@ -20,6 +21,7 @@ from ledgerlake.sources.landed import (
     read_csv_lines,
     read_jsonl_lines,
 )
+from ledgerlake.sources.sinks import write_lines
 from ledgerlake.tables import read_table
 
 # Landed order drops live under this prefix of the landing store.
@@ -76,26 +78,23 @@ def landed_file_manifest(spark: SparkSession, base: str, prefix: str = LANDING_P
 def csv_type_inference(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """The landed CSV drops read with Spark's CSV reader, column types inferred.
 
-    The drops are written once as text files (header lines removed, since
-    each drop repeats it) and read back with ``inferSchema``; the column
-    names come from the header line, and an empty field reads as NULL.
+    The lines are written once as text files that each start with the header,
+    whose names fix the columns however short the first record is, and read
+    back with ``inferSchema``.  An empty field reads as NULL.
     """
     lines = files_ending(_lines(spark, base), ".csv")
     header = lines.where(F.col("line_no") == 1).select("line").limit(1).first()
-    names = header["line"].strip().split(",") if header else list(ORDER_FIELDS)
+    names = header["line"].strip() if header else ",".join(ORDER_FIELDS)
     path = work_dir or new_work_dir(spark, "csv-drops")
-    body = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
-    body.select("line").write.text(path)
-    df = spark.read.option("inferSchema", True).option("mode", "PERMISSIVE").csv(path)
-    cols = df.columns
-    return df.toDF(*[names[i] if i < len(names) else c for i, c in enumerate(cols)])
+    body = lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
+    write_lines(body, "line", path, header=names)
+    return spark.read.options(header=True, inferSchema=True, mode="PERMISSIVE", escape='"').csv(path)
 
 
 # ------------------------------------------------------------ users API export
 
 USER_SCHEMA = (
-    "ARRAY<STRUCT<id: STRING, name: STRING, email: STRING, "
-    "address: STRUCT<city: STRING>, company: STRUCT<name: STRING>>>"
+    "STRUCT<id: STRING, name: STRING, email: STRING, address: STRUCT<city: STRING>, company: STRUCT<name: STRING>>"
 )
 
 
@@ -105,7 +104,7 @@ def user_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     Payloads other than status 200 with a JSON array body are set aside
     whole; elements without an integer id are set aside one by one.
     """
-    body = F.try_parse_json(F.col("body"))
+    body = parse_whole_json("body")
     is_array = F.coalesce(F.schema_of_variant(body).startswith("ARRAY"), F.lit(False))
     usable = (F.col("status_code") == 200) & is_array
     tagged = payloads.withColumn("_usable", usable)
@@ -115,10 +114,15 @@ def user_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("status_code") != 200, "error_status").otherwise("unparsable_body").alias("reason"),
     )
     elements = tagged.where(F.col("_usable")).select(
-        "payload_id", "fetched_at", F.posexplode(F.from_json("body", USER_SCHEMA)).alias("element", "u")
+        "payload_id", "fetched_at", F.posexplode(F.from_json("body", "ARRAY<STRING>")).alias("element", "_text")
+    )
+    elements = elements.withColumn("u", F.from_json("_text", USER_SCHEMA)).withColumn(
+        "_kind", F.schema_of_variant(F.variant_get(F.try_parse_json("_text"), "$.id", "variant"))
     )
     id_text = F.col("u.id")
-    has_id = id_text.isNotNull() & id_text.rlike(r"^[0-9]+$") & id_text.try_cast("bigint").isNotNull()
+    has_id = F.coalesce(
+        ((F.col("_kind") == "BIGINT") | id_text.rlike(r"^[0-9]+\z")) & id_text.try_cast("bigint").isNotNull(), F.lit(False)
+    )
     bad_elements = elements.where(~has_id).select("payload_id", "element", F.lit("missing_or_bad_id").alias("reason"))
     users = elements.where(has_id).select(
         "payload_id",

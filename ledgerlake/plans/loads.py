@@ -14,6 +14,7 @@ uses the same operators (``insert_new``, ``upsert``, ``checked_merge``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions import normalize_name, parse_amount
 from ledgerlake.operators.dedup import keep_first, latest
-from ledgerlake.operators.loads import checked_merge, insert_new, upsert
 from ledgerlake.operators.orders import VERSION_ORDER, current_orders, loadable, with_amount
 from ledgerlake.operators.quality import QualityError
 from ledgerlake.session import new_work_dir, shared_root
@@ -115,8 +115,9 @@ def ingest_orders(
 ) -> str:
     """One run of the incremental order ingest; returns the target folder.
 
-    Rows without id, time or a parsable amount go to ``quarantine`` with their
-    raw values.  Loadable rows of days after the mark are reduced to the
+    Rows without id, time or a parsable amount go to the table ``quarantine``
+    with their raw values once the load is published; those that it already
+    holds are not added again.  Loadable rows of days after the mark are reduced to the
     newest version per order and upserted; the new target and its mark (the
     latest order date in the target) are published together.  The revenue
     mart is rebuilt from the published target and its column tests must pass.
@@ -133,40 +134,53 @@ def ingest_orders(
         .when(F.col("amount").isNull(), "missing_amount")
         .otherwise("invalid_amount"),
     )
-    rejected.write.mode("append").parquet(f"{root}/quarantine")
 
     fresh = parsed.where(ok & after_mark("created_at", mark))
     batch = latest(fresh, ["order_id"], [F.col(c) for c in VERSION_ORDER]).select(
         "order_id", "customer_id", "customer", "created_at", F.col("amount_value").alias("amount")
     )
-    target = audited.read_version(spark, root, schema=ORDER_TARGET_SCHEMA)
     audited.publish_with_mark(
-        upsert(target, batch, ["order_id"]),
+        batch,
         root,
         "MERGE" if audited.current_version(spark, root) is not None else "WRITE",
         pipeline,
         latest_day("created_at", mark),
         key_check(["order_id"], ["created_at", "amount"]),
+        keys=["order_id"],
     )
+    known = audited.read_version(spark, f"{root}/quarantine", schema=rejected.schema)
+    audited.publish(rejected.exceptAll(known), f"{root}/quarantine", "QUARANTINE", pipeline, keys=[])
     build_revenue_mart(spark, root)
     return root
 
 
 def build_revenue_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue and order count per customer from the current target, tested before use."""
+    """Revenue and order count per customer from the current target, tested before use.
+
+    Orders without a customer can't be in the mart; their revenue is written
+    beside it, and both together must come to the target's orders and amount.
+    """
     orders = audited.read_version(spark, root)
-    mart = (
-        orders.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    revenue = orders.groupBy("customer_id").agg(
+        F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    path = f"{root}/marts/customer_revenue-v{audited.current_version(spark, root):06d}"
-    mart.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    bad = written.where(F.col("customer_id").isNull() | F.col("revenue").isNull()).limit(1).count()
-    if bad:
+    path = f"{root}/marts/{uuid.uuid4().hex[:12]}"
+    revenue.where("customer_id is not null").write.parquet(f"{path}/customer_revenue")
+    revenue.where("customer_id is null").drop("customer_id").write.parquet(f"{path}/without_customer")
+    mart = spark.read.parquet(f"{path}/customer_revenue")
+    check_mart(mart, spark.read.parquet(f"{path}/without_customer"), orders)
+    return mart
+
+
+def check_mart(mart: DataFrame, without_customer: DataFrame, orders: DataFrame) -> None:
+    """Raise if the mart has a NULL, or if orders or revenue got lost on the way to it."""
+    if not mart.where("customer_id is null or revenue is null").isEmpty():
         raise QualityError("customer revenue mart: customer_id or revenue is NULL")
-    return written
+    totals = [F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders")]
+    found = mart.drop("customer_id").unionByName(without_customer).agg(*totals).first()
+    source = orders.select(F.col("amount").alias("revenue"), F.lit(1).alias("orders")).agg(*totals).first()
+    if tuple(found) != tuple(source):
+        raise QualityError(f"customer revenue mart: {found} of {source}")
 
 
 def orders_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -188,14 +202,14 @@ def load_invoices(
     mark = _stored_mark(spark, base, root, pipeline)
     invoices = read_table(spark, base, "invoices", "invoice_id", "customer_id", "invoice_date", "total")
     batch = invoices.where(after_mark("invoice_date", mark))
-    target = audited.read_version(spark, root, schema=INVOICE_TARGET_SCHEMA)
     audited.publish_with_mark(
-        upsert(target, batch, ["invoice_id"]),
+        batch,
         root,
         "MERGE" if audited.current_version(spark, root) is not None else "WRITE",
         pipeline,
         latest_day("invoice_date", mark),
         key_check(["invoice_id"]),
+        keys=["invoice_id"],
     )
     return root
 
@@ -232,8 +246,10 @@ def orders_insert_only_load(spark: SparkSession, base: str, target_root: str | N
         "order_id", "customer_id", "customer", "created_at", F.col("amount_value").alias("amount"), "source_file"
     )
     root = target_root or new_work_dir(spark, "orders-insert-only")
-    empty = spark.createDataFrame([], kept.schema)
-    audited.publish(insert_new(empty, kept, ["order_id"]), root, "WRITE", check=key_check(["order_id"]))
+    held = audited.read_version(spark, root, schema=kept.schema).select("order_id")
+    audited.publish(
+        kept.join(held, "order_id", "left_anti"), root, "INSERT", check=key_check(["order_id"]), keys=["order_id"]
+    )
     return audited.read_version(spark, root)
 
 
@@ -251,8 +267,8 @@ def clean_merge_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def clean_merge_report(rows: DataFrame) -> DataFrame:
-    """Per file: raw, rejected, accepted (distinct), duplicates, amounts, conflicting keys, status.
+def clean_merge_report(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per file: raw (as counted in ``raw``, before cleaning), rejected, accepted (distinct), duplicates, amounts, conflicting keys, status.
 
     Three aggregations, each reducing the previous one: copies per distinct
     row, distinct rows per (file, order), then per file.
@@ -276,9 +292,9 @@ def clean_merge_report(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("duplicate_amount"), F.lit(0)).cast(MONEY).alias("duplicate_amount"),
         F.count_if(F.col("accepted") >= 2).alias("conflicting_keys"),
     )
-    return report.select(
+    return raw.join(report, "source_file", "left").select(
         "source_file",
-        (F.col("rejected") + F.col("accepted") + F.col("duplicates")).cast("bigint").alias("raw"),
+        "raw",
         F.col("rejected").cast("bigint").alias("rejected"),
         F.col("accepted").cast("bigint").alias("accepted"),
         F.col("duplicates").cast("bigint").alias("duplicates"),
@@ -289,8 +305,15 @@ def clean_merge_report(rows: DataFrame) -> DataFrame:
     )
 
 
+def check_report(report: DataFrame) -> None:
+    """Raise if a file's rejected, accepted and duplicate rows don't add up to its raw rows."""
+    off = report.where("not (raw <=> rejected + accepted + duplicates)").select("source_file").limit(5).collect()
+    if off:
+        raise QualityError(f"rows lost or doubled in {[r.source_file for r in off]}")
+
+
 def merged_target(rows: DataFrame, report: DataFrame) -> DataFrame:
-    """The target after merging the clean files in name order: the last merged file wins per order."""
+    """The rows that merging the clean files in name order brings: the last merged file wins per order."""
     merged_files = report.where(F.col("status") == "merged").select("source_file")
     accepted = rows.where(F.col("reason").isNull()).join(merged_files, "source_file", "left_semi")
     versions = accepted.select("order_id", "customer", "amount", "source_file")
@@ -311,11 +334,12 @@ def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None =
     # One row per file, needed twice (which files merge, and the result):
     # computed once and kept in the shared checkpoint folder.
     shared_root(spark)
-    report = clean_merge_report(rows).checkpoint()
+    report = clean_merge_report(rows, feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"))).checkpoint()
+    check_report(report)
     rows.where(F.col("reason").isNotNull()).select(
         "source_file", "order_id", "customer", "raw_amount", "reason"
     ).write.mode("append").parquet(f"{root}/rejected")
-    audited.publish(merged_target(rows, report), root, "MERGE", check=key_check(["order_id"]))
+    audited.publish(merged_target(rows, report), root, "MERGE", check=key_check(["order_id"]), keys=["order_id"])
     return report
 
 
@@ -333,8 +357,7 @@ def versioned_orders(spark: SparkSession, base: str, root: str) -> str:
     before = current_orders(valid.where(F.col("created_at") < F.lit(SPLIT_DAY)).drop("amount_value"))
     batch = current_orders(valid.where(F.col("created_at") >= F.lit(SPLIT_DAY)).drop("amount_value"))
     audited.publish(before, root, "WRITE", check=key_check(["order_id"]))
-    merged = checked_merge(audited.read_version(spark, root, 0), batch, ["order_id"])
-    audited.publish(merged, root, "MERGE", check=key_check(["order_id"]))
+    audited.publish(batch, root, "MERGE", check=key_check(["order_id"]), keys=["order_id"])
     return root
 
 

@@ -8,6 +8,7 @@ plain SQL, the SQL is kept beside it (``*_SQL``) and the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from ledgerlake.functions import (
     strip_blanks,
     zero_if_null,
 )
-from ledgerlake.operators.dedup import conflicting_keys, flag_repeats
-from ledgerlake.operators.joins import references_missing
+from ledgerlake.functions.udfs import amount_category_safe_udf
+from ledgerlake.operators.aggregates import salted_aggregate
+from ledgerlake.operators.dedup import conflicting_keys, flag_repeats, latest
+from ledgerlake.operators.joins import KeyRepeatsError, join_with_indicator, references_missing, repeated_keys
 from ledgerlake.operators.layout import partition_profile
 from ledgerlake.operators.orders import current_orders, with_amount
 from ledgerlake.operators.ranking import top_n_per_group, whole_table_ranks, with_neighbours
@@ -149,7 +152,8 @@ SELECT column_name, null_count, row_count FROM (
 
 def duplicate_flags(spark: SparkSession, base: str) -> DataFrame:
     """Every row, with ``is_repeat`` true on all but one of each set of identical rows."""
-    return flag_repeats(_feed(spark, base))
+    stored = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return flag_repeats(_feed(spark, base), stored)
 
 
 def order_conflicting_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -659,3 +663,98 @@ SELECT order_id,
             WHEN coalesce({AMOUNT_SQL}, 0) >= 100 THEN 'Medium' ELSE 'Low' END AS amount_band
 FROM order_feed
 """
+
+
+def labels_by_python(spark: SparkSession, base: str) -> DataFrame:
+    """How often the amount label of the Python rule and that of the built-in rule occur together."""
+    amount = parse_amount("amount")
+    labels = _feed(spark, base, "amount").select(
+        amount_category_safe_udf(amount).alias("python_label"),
+        F.when(amount >= 150, "high").otherwise("low").alias("builtin_label"),
+    )
+    rows = labels.groupBy("python_label", "builtin_label").agg(F.count(F.lit(1)).alias("order_rows"))
+    differ = F.col("python_label") != F.col("builtin_label")
+    return rows.withColumn("disagreements", F.when(differ, F.col("order_rows")).otherwise(0))
+
+
+LABELS_BY_PYTHON_SQL = """
+WITH l AS (SELECT CASE WHEN regexp_full_match(trim(amount, ' '), '-?[0-9]+(\\.[0-9]{1,2})?')
+                       THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) END AS a FROM order_feed)
+SELECT CASE WHEN a IS NULL THEN 'unknown' WHEN a >= 150 THEN 'high' ELSE 'low' END AS python_label,
+       CASE WHEN a >= 150 THEN 'high' ELSE 'low' END AS builtin_label, count(*) AS order_rows,
+       sum(CASE WHEN a IS NULL THEN 1 ELSE 0 END)::BIGINT AS disagreements
+FROM l GROUP BY 1, 2
+"""
+
+
+def country_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows and valid amount per country, added up from four parts so that no large country is one task's."""
+    feed = with_amount(_feed(spark, base, "order_id", "country", "amount")).withColumn("country", F.upper(F.trim("country")))
+    rows, amount = F.count(F.lit(1)), zero_if_null(F.sum("amount_value"))
+    totals = salted_aggregate(
+        feed,
+        ["country"],
+        {"order_rows": rows, "amount_total": amount, "largest_part_rows": rows},
+        {"order_rows": F.sum, "amount_total": F.sum, "largest_part_rows": F.max},
+        salts=4,
+    )
+    return totals.withColumn("amount_total", F.col("amount_total").cast("decimal(18,2)"))
+
+
+def order_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who order, who have an account, or both, with their order rows and city."""
+    orders = _feed(spark, base, "customer_id").groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_rows"))
+    accounts = latest(read_table(spark, base, "accounts", "customer_id", "updated_at", "city"), ["customer_id"], ["updated_at"])
+    joined = join_with_indicator(orders, accounts.select("customer_id", "city"), ["customer_id"], "side")
+    sides = F.when(F.col("side") == "left_only", "orders_only").when(F.col("side") == "right_only", "accounts_only")
+    return joined.select(
+        "customer_id", sides.otherwise("both").alias("match"), F.coalesce("order_rows", F.lit(0)).alias("order_rows"), "city"
+    )
+
+
+ORDER_COVERAGE_SQL = """
+WITH o AS (SELECT customer_id, count(*) AS order_rows FROM order_feed GROUP BY 1),
+a AS (SELECT customer_id, city FROM accounts
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1)
+SELECT coalesce(o.customer_id, a.customer_id) AS customer_id,
+       CASE WHEN a.customer_id IS NULL THEN 'orders_only' WHEN o.order_rows IS NULL THEN 'accounts_only' ELSE 'both' END AS match,
+       coalesce(order_rows, 0) AS order_rows, city
+FROM o FULL JOIN a ON o.customer_id = a.customer_id
+"""
+
+
+# Account keys (8 bytes each) that every task may get a copy of.
+COPIED_ACCOUNTS = 5_000_000
+
+
+def account_join_ways(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and amount of orders joined to accounts, with accounts copied to every task and with both sides shuffled.
+
+    Each account key occurs once (checked), so no join can double an order.
+    More than ``COPIED_ACCOUNTS`` accounts are too many to copy; Spark then
+    chooses how to join, and the answer is the same.
+    """
+    feed = with_amount(_feed(spark, base, "customer_id", "amount")).select("customer_id", "amount_value")
+    accounts = read_table(spark, base, "accounts", "customer_id").where("customer_id is not null").distinct()
+    if not repeated_keys(accounts, ["customer_id"]).isEmpty():
+        raise KeyRepeatsError("accounts repeat a customer_id")
+    copied = F.broadcast(accounts) if accounts.count() <= COPIED_ACCOUNTS else accounts
+    ways = []
+    for way, side in (("copied", copied), ("uncopied", accounts.hint("merge"))):
+        for how in ("inner", "left"):
+            total = feed.join(side, "customer_id", how).agg(
+                F.count(F.lit(1)).alias("joined_rows"),
+                zero_if_null(F.sum("amount_value")).cast("decimal(18,2)").alias("amount_total"),
+            )
+            ways.append(total.select(F.lit(way).alias("join_way"), F.lit(how).alias("join_type"), "joined_rows", "amount_total"))
+    return reduce(DataFrame.union, ways)
+
+
+ACCOUNT_JOIN_WAYS_SQL = """
+WITH f AS (SELECT customer_id IN (SELECT customer_id FROM accounts) AS known,
+                  CASE WHEN regexp_full_match(trim(amount, ' '), '-?[0-9]+(\\.[0-9]{1,2})?')
+                       THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) END AS a FROM order_feed)
+SELECT join_way, join_type, count(*) AS joined_rows, coalesce(sum(a), 0)::DECIMAL(18,2) AS amount_total
+FROM f, (VALUES ('copied'), ('uncopied')) w(join_way), (VALUES ('inner'), ('left')) t(join_type)
+WHERE join_type = 'left' OR known GROUP BY 1, 2
+"""

@@ -155,7 +155,7 @@ def classify_sales(feed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def sales_summary(feed: DataFrame, classified: DataFrame) -> DataFrame:
-    """Rows and amount per (order_day, class), plus one ``input`` row counting the distinct feed rows.
+    """Rows and amount per (order_day, class), plus one ``input`` row with the distinct feed rows and their valid amount.
 
     Both parts start from the same ``distinct`` of the feed, so Spark plans
     that shuffle once and reuses it for the classes and for the input count.
@@ -164,11 +164,9 @@ def sales_summary(feed: DataFrame, classified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum("amount_value").alias("amount"),
     )
-    inputs = feed.distinct().agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(None).cast("date").alias("order_day"),
-        F.lit("input").alias("class"),
-        "rows",
-        F.lit(None).cast(per_class.schema["amount"].dataType).alias("amount"),
+    valid = F.when(parse_order_date("order_date").isNotNull(), F.col("amount_value"))
+    inputs = with_amount(feed.distinct()).agg(F.count(F.lit(1)).alias("rows"), F.sum(valid).alias("amount")).select(
+        F.lit(None).cast("date").alias("order_day"), F.lit("input").alias("class"), "rows", "amount"
     )
     return per_class.unionByName(inputs)
 
@@ -188,7 +186,7 @@ def sales_reconciliation(summary: DataFrame) -> dict:
         rows_of("matched").alias("matched"),
         amount_of(F.col("class") == "matched").alias("matched_amount"),
         amount_of(F.col("class") == "unmatched").alias("unmatched_amount"),
-        amount_of(F.col("class").isin("matched", "unmatched")).alias("valid_amount"),
+        amount_of(F.col("class") == "input").alias("valid_amount"),
     ).first().asDict()
     if r["invalid"] + r["unmatched"] + r["matched"] != r["rows"]:
         raise ReconciliationError(f"row classes do not add up: {r}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,9 +50,8 @@ def shared_root(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 
     Jobs write load targets, snapshots and stream checkpoints below it.  When
-    the session names no such folder (a local run or a test), a new local
-    folder is made and registered as the checkpoint directory, so lineage can
-    still be cut with ``checkpoint()``.
+    the session names no such folder, a new one below the warehouse, which
+    executors share as well, is registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,8 +62,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="ledgerlake-")
-    sc.setCheckpointDir(local)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/work-{uuid.uuid4().hex[:12]}")
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -73,7 +71,3 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared root (not yet created)."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def unique_name(label: str) -> str:
-    """A unique view or table name, so repeated calls never collide."""
-    return f"{label}_{uuid.uuid4().hex[:10]}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import AMOUNT_PATTERN, INTEGER_PATTERN, ISO_DATE_PATTERN
+from ledgerlake.functions.parsing import AMOUNT_PATTERN, INTEGER_PATTERN, ISO_DATE_PATTERN, parse_whole_json
 
 # The five fields of a landed order record, in file order.
 ORDER_FIELDS = ("order_id", "customer", "country", "amount", "created_at")
@@ -61,9 +61,9 @@ def read_csv_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     body = files_ending(lines, ".csv").where(F.col("line_no") > 1)
     line = F.regexp_replace(F.col("line"), r"\r$", "")
-    body = body.select("file_name", "line_no", "line", line.alias("_text")).where(F.trim(F.col("_text")) != "")
+    body = body.select("file_name", "line_no", "line", line.alias("_text")).where(F.col("_text").rlike(r"\S"))
     schema = ", ".join(f"{f} STRING" for f in ORDER_FIELDS)
-    parsed = body.withColumn("_f", F.from_csv(F.col("_text"), schema, {"mode": "PERMISSIVE"}))
+    parsed = body.withColumn("_f", F.from_csv(F.col("_text"), schema, {"mode": "PERMISSIVE", "escape": '"'}))
     texts = {f: F.nullif(F.col(f"_f.{f}"), F.lit("")) for f in ORDER_FIELDS}
     values = {f: _convert_text(f, texts[f]) for f in ORDER_FIELDS}
     failed = F.lit(False)
@@ -96,8 +96,8 @@ def read_jsonl_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     ``corrupt_record`` holds the line when it is not an object or a present
     value does not convert.  With ``strict`` the read raises instead.
     """
-    body = files_ending(lines, ".jsonl").where(F.trim(F.col("line")) != "")
-    v = F.try_parse_json(F.col("line"))
+    body = files_ending(lines, ".jsonl").where(F.trim("line") != "")
+    v = parse_whole_json("line")
     body = body.withColumn("_v", v).withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     values, failed = {}, F.lit(False)
     for f in ORDER_FIELDS:

@@ -63,26 +63,15 @@ class ObjectStore:
 def read_object_lines(spark: SparkSession, store: ObjectStore, bucket: str, key: str) -> DataFrame:
     """The lines of the objects at ``key`` (one object, or every object below a prefix).
 
-    Returns ``file_name`` (the object key within the bucket), ``line_no``
-    (from 1) and ``line``.  Each object is read whole by one task and split
-    into lines there, which keeps line numbers exact; objects are spread over
-    tasks, so the read scales with the number of objects.
+    Returns ``file_name`` (the object key within the bucket) and ``line``.
+    Large objects are split, so no task holds a whole one.
     """
-    reader = spark.read.options(**store.options())
+    reader = spark.read.options(**store.options()).option("lineSep", "\n")
     if key.endswith("/"):
         reader = reader.option("recursiveFileLookup", "true")
-    texts = reader.text(store.uri(bucket, key), wholetext=True)
     no_scheme = F.regexp_replace(F.col("_metadata.file_path"), "^[a-z0-9]+:/*", "/")
     name = F.regexp_replace(no_scheme, "^" + _escape_regex(store.bucket_prefix(bucket)), "")
-    parts = F.split(F.col("value"), "\n", -1)
-    exploded = texts.select(name.alias("file_name"), F.posexplode(parts).alias("_pos", "line"),
-                            F.size(parts).alias("_n"))
-    last_is_end = F.col("_pos") == F.col("_n") - 1
-    return exploded.where(~(last_is_end & (F.col("line") == ""))).select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        "line",
-    )
+    return reader.text(store.uri(bucket, key)).select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def object_manifest(spark: SparkSession, store: ObjectStore, bucket: str, prefix: str) -> DataFrame:

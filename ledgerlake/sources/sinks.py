@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error") -> str:
-    """CSV with a header line per file and no index column."""
-    df.write.mode(mode).option("header", header).csv(path)
-    return path
-
-
 def write_lines(df: DataFrame, line_col: str, path: str, header: str | None = None, mode: str = "error") -> str:
     """Write pre-formatted text lines, each file starting with ``header``.
 
@@ -24,6 +18,7 @@ def write_lines(df: DataFrame, line_col: str, path: str, header: str | None = No
     (
         out.write.mode(mode)
         .option("header", header is not None)
+        .option("sep", "\u0001")
         .option("quote", "")
         .option("escape", "")
         .option("emptyValue", "")

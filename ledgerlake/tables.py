@@ -4,22 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The raw inputs of the order, invoice, weather and user-export workload.
-WORKLOAD_TABLES = (
-    "order_feed",
-    "order_updates",
-    "landed_lines",
-    "accounts",
-    "support_reps",
-    "products",
-    "invoices",
-    "invoice_lines",
-    "weather_obs",
-    "user_payloads",
-    "load_marks",
-)
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -29,8 +13,3 @@ def read_table(spark: SparkSession, base: str, name: str, *columns: str) -> Data
     df = spark.read.parquet(table_path(base, name))
     return df.select(*columns) if columns else df
 
-
-def register_views(spark: SparkSession, base: str, names=WORKLOAD_TABLES) -> None:
-    """Expose tables as temporary views under their own names, for SQL users."""
-    for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)

@@ -1,4 +1,4 @@
-"""Objects read by bucket and key come back line for line, with exact line numbers."""
+"""Objects read by bucket and key come back line for line."""
 
 import os
 
@@ -25,15 +25,15 @@ def test_reads_every_object_below_a_prefix(spark, work_dir):
     _put(root, "drops", "other/c.csv", "not,read\n")
     store = ObjectStore(scheme="file", root=root)
     rows = sorted(tuple(r) for r in read_object_lines(spark, store, "drops", "orders/").collect())
-    assert rows == [
-        ("orders/2024-01-01/a.csv", 1, "order_id,customer"),
-        ("orders/2024-01-01/a.csv", 2, "1,Ann"),
-        ("orders/2024-01-01/a.csv", 3, ""),
-        ("orders/2024-01-01/a.csv", 4, "2,Bo\r"),
-        ("orders/2024-01-01/a.csv", 5, "   "),
-        ("orders/2024-01-02/b.csv", 1, "order_id,customer"),
-        ("orders/2024-01-02/b.csv", 2, "3,Cy"),
-    ]
+    assert rows == sorted([
+        ("orders/2024-01-01/a.csv", "order_id,customer"),
+        ("orders/2024-01-01/a.csv", "1,Ann"),
+        ("orders/2024-01-01/a.csv", ""),
+        ("orders/2024-01-01/a.csv", "2,Bo\r"),
+        ("orders/2024-01-01/a.csv", "   "),
+        ("orders/2024-01-02/b.csv", "order_id,customer"),
+        ("orders/2024-01-02/b.csv", "3,Cy"),
+    ])
 
 
 def test_reads_one_object_by_key(spark, work_dir):
@@ -41,7 +41,7 @@ def test_reads_one_object_by_key(spark, work_dir):
     _put(root, "drops", "orders/x.jsonl", '{"order_id": 1}\n{"order_id": 2}\n')
     store = ObjectStore(scheme="file", root=root)
     rows = sorted(tuple(r) for r in read_object_lines(spark, store, "drops", "orders/x.jsonl").collect())
-    assert rows == [("orders/x.jsonl", 1, '{"order_id": 1}'), ("orders/x.jsonl", 2, '{"order_id": 2}')]
+    assert rows == [("orders/x.jsonl", '{"order_id": 1}'), ("orders/x.jsonl", '{"order_id": 2}')]
 
 
 def test_s3a_store_addresses_bucket_and_key():

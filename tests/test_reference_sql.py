@@ -53,6 +53,11 @@ JOBS = {
     "latest_orders_per_customer": (order_feed.latest_orders_per_customer, order_feed.LATEST_ORDERS_PER_CUSTOMER_SQL),
     "amount_band_counts": (order_feed.amount_band_counts, order_feed.AMOUNT_BAND_COUNTS_SQL),
     "orders_in_period": (order_feed.orders_in_period, order_feed.ORDERS_IN_PERIOD_SQL),
+    "labels_by_python": (order_feed.labels_by_python, order_feed.LABELS_BY_PYTHON_SQL),
+    "order_coverage": (order_feed.order_coverage, order_feed.ORDER_COVERAGE_SQL),
+    "account_join_ways": (order_feed.account_join_ways, order_feed.ACCOUNT_JOIN_WAYS_SQL),
+    "accounts_outside": (invoices.accounts_outside, invoices.ACCOUNTS_OUTSIDE_SQL),
+    "cohort_retention": (invoices.cohort_retention, invoices.COHORT_RETENTION_SQL),
     "orders_csv_export": (order_files.csv_export, order_feed.CSV_EXPORT_SQL),
     "orders_partitioned_archive": (order_files.partitioned_archive, order_files.ARCHIVE_SQL),
     "order_key_lookups": (order_files.key_lookups, order_files.KEY_LOOKUPS_SQL),

@@ -1,15 +1,12 @@
 """Python amount labels against the built-in rule; generated orders; load reruns."""
 
-import contextlib
 import decimal
-import io
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.udfs import amount_category_safe_udf, amount_category_udf
-from ledgerlake.operators.joins import dimension
 from ledgerlake.operators.loads import insert_new, upsert
 from ledgerlake.operators.quality import row_differences
 from ledgerlake.sources.generate import generate_orders
@@ -67,23 +64,6 @@ def test_loading_the_same_batch_again_changes_nothing(spark):
     assert sorted(tuple(r) for r in up.collect()) == [(1, "a"), (2, "B"), (3, "c")]
 
 
-def _plan_text(df):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="extended")
-    return out.getvalue()
-
-
-def test_dimension_broadcasts_only_within_its_bound(spark):
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = facts.join(dimension(small, max_rows=10), "k")
-    unhinted = facts.join(dimension(small, max_rows=9), "k")
-    assert "strategy=broadcast" in _plan_text(hinted)
-    assert "strategy=broadcast" not in _plan_text(unhinted)
-    assert hinted.count() == unhinted.count() == 10
-
-
 def test_salted_aggregate_equals_plain_aggregate(spark):
     from ledgerlake.operators.aggregates import salted_aggregate
 
