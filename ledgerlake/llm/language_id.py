@@ -29,11 +29,12 @@ def _letters(texts: pa.Array) -> pa.Array:
 
 def _grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Row ranges with their four-byte runs and where each row's runs begin (one more than rows)."""
-    data, offsets = utf8_column(_letters(texts))
-    for row, end in chunks(offsets):
-        part = data[offsets[row] : offsets[end]].astype(np.uint32)
-        grams = part[:-3] | part[1:-2] << 8 | part[2:-1] << 16 | part[3:] << 24
-        yield row, end, grams, offsets[row : end + 1] - offsets[row]
+    for start in range(0, len(texts), 500):
+        data, offsets = utf8_column(_letters(texts.slice(start, 500)))
+        for row, end in chunks(offsets, 1 << 20):
+            part = data[offsets[row] : offsets[end]].astype(np.uint32)
+            grams = part[:-3] | part[1:-2] << 8 | part[2:-1] << 16 | part[3:] << 24
+            yield start + row, start + end, grams, offsets[row : end + 1] - offsets[row]
 
 
 @dataclass
@@ -141,15 +142,14 @@ def with_language(docs: DataFrame, filters: LanguageFilter, text_col: str = "tex
     letter, is ``und`` with score 0; so is every text if no language was learned.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def judge(texts):
-        import pandas as pd
-
-        column = pa.array(texts, pa.large_string())
-        if not filters.languages or not len(column):
-            return pd.DataFrame({"lang": [UNKNOWN] * len(column), "score": [0.0] * len(column)})
-        scores = filters.scores(column)
-        return pd.DataFrame({"lang": np.array(filters.languages, object)[scores.argmax(axis=1)], "score": scores.max(axis=1)})
+    @F.arrow_udf("lang string, score double")
+    def judge(texts: pa.Array) -> pa.Array:
+        if filters.languages:
+            shares = filters.scores(texts)
+            names = np.array(filters.languages, object)[shares.argmax(axis=1)]
+        else:
+            shares, names = np.zeros((len(texts), 1)), [UNKNOWN] * len(texts)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares.max(axis=1))], names=["lang", "score"])
 
     has_letter: Column = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
