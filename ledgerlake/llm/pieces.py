@@ -8,19 +8,22 @@ there, and a pointer back to where it begins: a Viterbi search in which one
 path survives at each position.  All paths that can still be continued end
 within the longest piece's length.  Where they run together, the pieces before
 are final and are given out, so a search never holds more than a window of the
-text.
+text.  The last piece of a position depends only on the text before it, so the
+new words of many texts are searched in sorted order, each from where it departs
+from the word before.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +32,14 @@ from ledgerlake.tables import read_table
 
 SPACE = "▁"
 
-#: Encoded words that a worker remembers at most; then it starts afresh.
-_REMEMBERED = 400_000
+#: Characters of encoded words, and pairs of pieces, that a worker remembers at most; then it starts afresh.
+_REMEMBERED = 4_000_000
+
+#: Characters of texts whose new words are searched together.
+_TOGETHER = 4_000_000
+
+#: Longer words are searched as a stream.
+_LONG_WORD = 64
 
 
 def default_model() -> str:
@@ -38,19 +47,12 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class _Words(dict):
-    """Ids of words as bytes of 32-bit numbers, worked out when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.encode(word)
-        if len(word) <= 64:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[word] = found
-        return found
+def _words(line: str) -> list[str]:
+    """The words of a line, each with the spaces in front of it."""
+    spaced = line.replace(" ", "\n ")
+    if "  " in line:
+        spaced = spaced.replace(" \n ", "  ").replace(" \n ", "  ")
+    return spaced.split("\n")
 
 
 class PieceModel:
@@ -65,12 +67,14 @@ class PieceModel:
         self.pieces = [model.id_to_piece(i) for i in ids]
         self.longest = max(map(len, self.ids))
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            raise ValueError("the model must have all byte pieces and none that reaches into the next word")
+        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.ids):
+            raise ValueError("the model must have all byte pieces and none that reaches into the next word or line")
         values = {i: bytes([b]) for b, i in self.bytes.items()}
         self.values = [values.get(i, b"" if special[i] else self.pieces[i].replace(SPACE, " ").encode()) for i in ids]
         self._stay: dict[tuple[str, str], bool] = {}
-        self._words = _Words(self._word)
+        self._codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
+        self._words: dict[str, bytes] = {}
+        self._held = 0
 
     def _merged(self, text: str) -> list[str]:
         """Encode a short text by its definition: merge the pair with the best score, leftmost first."""
@@ -83,32 +87,40 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _neighbours(self, pair: tuple[str, str]) -> bool:
-        if len(self._stay) > _REMEMBERED:
+        if len(self._stay) >= _REMEMBERED // 4:
             self._stay.clear()
         stay = self._stay[pair] = self._merged("".join(pair)) == [*pair]
         return stay
 
+    def _last_piece(self, text: str, end: int, last: list[str], before: str = "") -> str:
+        """The last piece of ``text[:end]``, given those of all earlier positions.
+
+        ``before`` is the piece in front of the text, if any.
+        """
+        ids, stay = self.ids, self._stay
+        begin = end - 1
+        char = piece = text[begin]
+        while True:
+            if piece in ids or piece is char:
+                left = last[begin] or before
+                if not left:
+                    return piece
+                pair = (left, piece)
+                if stay[pair] if pair in stay else self._neighbours(pair):
+                    return piece
+            begin -= 1
+            piece = text[begin:end]
+
     def search(self, chars: Iterable[str]) -> Iterator[str]:
         """Give out the pieces of a text of any length while reading it.
 
         A character that no piece holds is given out as it is.
         """
-        ids, stay, neighbours = self.ids, self._stay, self._neighbours
         window, last, before, end = "", [""], "", 0
         for char in chars:
             window += char
-            begin, piece, end = end, char, end + 1
-            while True:
-                if piece in ids or piece is char:
-                    left = last[begin] or before
-                    if not left:
-                        break
-                    pair = (left, piece)
-                    if stay[pair] if pair in stay else neighbours(pair):
-                        break
-                begin -= 1
-                piece = window[begin:]
-            last.append(piece)
+            end += 1
+            last.append(self._last_piece(window, end, last, before))
             if end >= 8 * self.longest:
                 ends = set(range(end - self.longest + 1, end + 1))
                 while len(ends) > 1:
@@ -130,23 +142,41 @@ class PieceModel:
             end -= len(last[end])
         return found[::-1]
 
-    def _word(self, word: str) -> bytes:
-        found, known = array("i"), self.ids
-        for piece in self.search(SPACE + word.replace(" ", SPACE)):
-            if piece in known:
-                found.append(known[piece])
-            else:
-                found.extend([self.bytes[b] for b in piece.encode()])
-        return found.tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text; no piece reaches from one word into the next, so known words are looked up."""
-        if not text:
-            return np.zeros(0, np.int32)
-        text = text.replace(SPACE, " ")
-        plain = "  " not in text and text[0] != " " and text[-1] != " "
-        words = text.split(" ") if plain else [w[1:] for w in re.findall(" +[^ ]*", " " + text)]
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
+    def _code(self, piece: str) -> bytes:
+        """The id of a piece, or of each byte of a character without a piece, as 32-bit numbers."""
+        return self._codes.get(piece) or np.array([self.bytes[b] for b in piece.encode()], np.int32).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        before, last, codes = "", [""], [b""]
+        for word in sorted(words):
+            text = word.replace(" ", SPACE)
+            if len(text) > _LONG_WORD:
+                self._words[word] = b"".join(map(self._code, self.search(text)))
+                continue
+            same = 0
+            for a, b in zip(before, text):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1 :], codes[same + 1 :]
+            for end in range(same + 1, len(text) + 1):
+                piece = self._last_piece(text, end, last)
+                last.append(piece)
+                codes.append(codes[end - len(piece)] + self._code(piece))
+            self._words[word], before = codes[-1], text
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text; no piece reaches from one word or line into the next."""
+        lines = [[_words(line) for line in f" {text.replace(SPACE, ' ')}".split("\n")] if text else [] for text in texts]
+        if self._held > _REMEMBERED:
+            self._words.clear()
+            self._held = 0
+        new = set(chain.from_iterable(chain.from_iterable(lines))).difference(self._words)
+        self._held += sum(map(len, new))
+        self._learn(new)
+        known, line_break = self._words.__getitem__, self._code("\n")
+        return [np.frombuffer(line_break.join([b"".join(map(known, line)) for line in text]), np.int32) for text in lines]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
@@ -166,7 +196,9 @@ def encode_pieces(text: Column | str, model: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _model(path)
-        ids = [encoder.encode(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0), dtype=np.int64) // _TOGETHER
+        cuts = [0, *np.flatnonzero(np.diff(ends)) + 1, len(texts)]
+        ids = [i for a, b in pairwise(cuts) for i in encoder.encode(texts[a:b].to_pylist())]
         bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *ids]), mask=texts.is_null())
 

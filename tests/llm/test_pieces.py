@@ -14,9 +14,9 @@ def test_ids_equal_the_library():
     model, library, rng = PieceModel(default_model()), sentencepiece.SentencePieceProcessor(model_file=default_model()), random.Random(7)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 16))) for _ in range(3000)]
     texts += ["".join(rng.choices("etaoinshrdlu", k=4000)), " " * 900 + "=" * 901, "中" * 5000]
-    for text in texts:
-        assert list(model.encode(text)) == library.encode(text), text
-        assert model.decode(model.encode(text)) == text.replace("▁", " ")
+    for text, ids in zip(texts, model.encode(texts), strict=True):
+        assert list(ids) == library.encode(text), text
+        assert model.decode(ids) == text.replace("▁", " ")
 
 
 def test_long_words_leave_a_short_window():
