@@ -36,7 +36,7 @@ SPACE = "▁"
 _REMEMBERED = 4_000_000
 
 #: Characters of texts whose new words are searched together.
-_TOGETHER = 4_000_000
+_TOGETHER = 8_000_000
 
 #: Longer words are searched as a stream.
 _LONG_WORD = 64
