@@ -685,3 +685,90 @@ SELECT cohort_month, datediff('month', cohort_month, m)::INT AS months_since, co
        coalesce(sum(total), 0)::DECIMAL(18,2) AS revenue
 FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, m, cohort_size
 """
+
+
+def products_together(spark: SparkSession, base: str) -> DataFrame:
+    """For every two products on a common invoice, how many invoices hold both and how many hold each."""
+    bought = read_table(spark, base, "invoice_lines", "invoice_id", "product_id").distinct()
+    other = bought.withColumnRenamed("product_id", "other_product_id")
+    pairs = (
+        bought.join(other, "invoice_id")
+        .where("product_id < other_product_id")
+        .groupBy("product_id", "other_product_id")
+        .agg(F.count(F.lit(1)).alias("invoices_together"))
+    )
+    sizes = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_invoices"))
+    other_sizes = sizes.toDF("other_product_id", "other_invoices")
+    return pairs.join(sizes, "product_id").join(other_sizes, "other_product_id").select(
+        "product_id", "other_product_id", "invoices_together", "product_invoices", "other_invoices"
+    )
+
+
+PRODUCTS_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT invoice_id, product_id FROM invoice_lines),
+n AS (SELECT product_id, count(*) AS invoices FROM b GROUP BY 1)
+SELECT x.product_id, y.product_id AS other_product_id, count(*) AS invoices_together,
+       any_value(nx.invoices) AS product_invoices, any_value(ny.invoices) AS other_invoices
+FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.product_id < y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
+
+def sales_star(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write customer, product and date dimensions and the sales fact, one row per invoice line.
+
+    Lines without their invoice, product or customer go to ``sales_without_parent``
+    with the name of the first that is missing.  Raises ``QualityError`` if a
+    dimension has a key twice, which would multiply sales in later joins.
+    """
+    path = out_dir or new_work_dir(spark, "sales-star")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_parquet(df, f"{path}/{name}"))
+
+    people = _accounts(spark, base, "first_name", "last_name", "city", "country")
+    customers = stored(
+        people.select("customer_id", full_name("first_name", "last_name").alias("customer_name"), "city", "country"),
+        "dim_customer",
+    )
+    products = stored(
+        read_table(spark, base, "products", "product_id", "product_name", "category", "brand"), "dim_product"
+    )
+    dates = stored(calendar_dimension(spark, base), "dim_date")
+    for dimension, key in ((customers, "customer_id"), (products, "product_id"), (dates, "date_id")):
+        if not unique_violations(dimension, [key]).isEmpty():
+            raise QualityError(f"{key} repeats in its dimension")
+
+    headers = read_table(spark, base, "invoices", "invoice_id", "customer_id", "invoice_date")
+    lines = read_table(spark, base, "invoice_lines", "invoice_line_id", "invoice_id", "product_id", "quantity", "unit_price")
+    parents = (
+        lines.join(headers.withColumn("date_id", date_key("invoice_date")), "invoice_id", "left")
+        .join(products.select("product_id", F.lit(True).alias("has_product")), "product_id", "left")
+        .join(customers.select("customer_id", F.lit(True).alias("has_customer")), "customer_id", "left")
+        .join(dates.select("date_id", F.lit(True).alias("has_date")), "date_id", "left")
+    )
+    sales = parents.select(
+        F.col("invoice_line_id").alias("sale_id"),
+        "customer_id",
+        "product_id",
+        "date_id",
+        "quantity",
+        "unit_price",
+        (F.col("unit_price") * F.col("quantity")).cast("decimal(20,2)").alias("total_amount"),
+        F.when(F.col("has_date").isNull(), "invoice")
+        .when(F.col("has_product").isNull(), "product")
+        .when(F.col("has_customer").isNull(), "customer")
+        .alias("missing_parent"),
+    )
+    write_parquet(sales.where("missing_parent IS NOT NULL"), f"{path}/sales_without_parent")
+    return stored(sales.where("missing_parent IS NULL").drop("missing_parent"), "fact_sales")
+
+
+SALES_STAR_SQL = """
+SELECT l.invoice_line_id AS sale_id, i.customer_id, l.product_id,
+       CAST(year(i.invoice_date) * 10000 + month(i.invoice_date) * 100 + day(i.invoice_date) AS INTEGER) AS date_id,
+       l.quantity, l.unit_price, CAST(l.unit_price * l.quantity AS DECIMAL(20,2)) AS total_amount
+FROM invoice_lines l JOIN invoices i USING (invoice_id)
+WHERE l.product_id IN (SELECT product_id FROM products) AND i.customer_id IN (SELECT customer_id FROM accounts)
+"""

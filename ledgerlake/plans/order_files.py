@@ -7,6 +7,7 @@ into a new folder per call and returns a DataFrame describing the result.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,48 @@ UNION ALL SELECT 'customer_and_day', count(*) FILTER (WHERE customer_id = 7
 """
 
 
+# Lookups on an orders table with one date per order, as name and predicate.
+LAYOUT_LOOKUPS = (
+    ("customer_point", "customer_id = 1"),
+    ("customer_upto_500", "customer_id <= 500"),
+    ("customer_upto_900", "customer_id <= 900"),
+    ("order_point", "order_id = 10000"),
+    ("customer_and_day", "customer_id = 1 AND order_date = DATE'2025-06-15'"),
+    ("day_only", "order_date = DATE'2025-06-15'"),
+)
+
+
+def layout_lookups(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the same lookups on an orders table as it is and on a copy clustered by customer and date.
+
+    Rows and amounts agree; on the copy, lookups by customer skip the files and
+    row groups that hold other customers.
+    """
+    orders = read_table(spark, base, "generated_orders", "order_id", "customer_id", "order_date", "amount")
+    path = write_clustered(orders, out_dir or new_work_dir(spark, "orders-by-customer"), ["customer_id", "order_date"])
+    found = [
+        table.where(predicate).agg(
+            F.lit(layout).alias("layout"),
+            F.lit(name).alias("lookup_name"),
+            F.count(F.lit(1)).alias("matched_rows"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount_total"),
+        )
+        for layout, table in (("plain", orders), ("clustered", spark.read.parquet(path)))
+        for name, predicate in LAYOUT_LOOKUPS
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+LAYOUT_LOOKUPS_SQL = " UNION ALL ".join(
+    f"""SELECT '{layout}' AS layout, '{name}' AS lookup_name, count(*) AS matched_rows,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount_total
+FROM generated_orders WHERE {predicate}
+"""
+    for layout in ("plain", "clustered")
+    for name, predicate in LAYOUT_LOOKUPS
+)
+
+
 def late_rows_behind_mark(spark: SparkSession, base: str, pipeline: str = "orders_incremental") -> DataFrame:
     """Rows a strict date mark skips for good: landed after the mark, created on or before it."""
     mark = read_mark(spark, base, pipeline)

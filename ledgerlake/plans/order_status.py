@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import normalize_status
-from ledgerlake.operators.ranking import with_neighbours
+from ledgerlake.operators.ranking import with_neighbours, with_positions
+from ledgerlake.session import new_work_dir
+from ledgerlake.sources.sinks import write_parquet
 from ledgerlake.tables import read_table
 
 # Process stages of an order, in the order an order moves through them.
@@ -99,6 +101,34 @@ def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def order_status_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the statuses of each order, each with the time from which and until which it held.
+
+    Updates without a status or time are left out; of updates at the same time
+    the one with the highest id counts.  Neighbours with the same status form
+    one interval, and the last interval of an order has no end.
+    """
+    updates = _updates(spark, base, "order_id", "update_id", "status", "updated_at")
+    counted = (
+        updates.where("status IS NOT NULL AND updated_at IS NOT NULL")
+        .groupBy("order_id", "updated_at")
+        .agg(normalize_status(F.max_by("status", "update_id")).alias("status"))
+    )
+    placed = with_positions(counted, ["order_id", "updated_at"], "place")
+    ends = placed.groupBy("order_id").agg((F.max("place") + 1).alias("end_place"))
+    paired = with_neighbours(placed, ["order_id"], ["updated_at"], ["status"], want_next=False)
+    starts = paired.where("prev_status IS NULL OR prev_status != status").drop("prev_status")
+    intervals = with_neighbours(starts, ["order_id"], ["updated_at"], ["updated_at", "place"]).join(ends, "order_id")
+    history = intervals.select(
+        "order_id",
+        "status",
+        F.col("updated_at").alias("valid_from"),
+        F.col("next_updated_at").alias("valid_to"),
+        (F.coalesce("next_place", "end_place") - F.col("place")).alias("update_count"),
+    )
+    return spark.read.parquet(write_parquet(history, out_dir or new_work_dir(spark, "order-status-history")))
+
+
 def order_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Orders per process stage of their current status; unknown or NULL statuses form one group.
 
@@ -155,3 +185,16 @@ SELECT CAST(s.stage AS INTEGER) AS stage, s.status, count(*) AS orders
 FROM latest l LEFT JOIN stages s ON lower(trim(l.status, ' ')) = s.status
 GROUP BY ALL
 """
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH u AS (
+  SELECT order_id, updated_at, lower(trim(arg_max(status, update_id), ' ')) AS status FROM order_updates
+  WHERE status IS NOT NULL AND updated_at IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY updated_at) IS DISTINCT FROM status AS starts FROM u),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY order_id ORDER BY updated_at) AS part FROM s),
+i AS (SELECT order_id, status, min(updated_at) AS valid_from, count(*) AS update_count FROM n
+      GROUP BY order_id, part, status)
+SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to,
+       update_count
+FROM i
+"""

@@ -81,6 +81,10 @@ JOBS = {
     "latest_status_check": (order_status.latest_status_check, order_status.LATEST_STATUS_CHECK_SQL),
     "order_status_transitions": (order_status.order_status_transitions, order_status.ORDER_STATUS_TRANSITIONS_SQL),
     "order_stage_counts": (order_status.order_stage_counts, order_status.ORDER_STAGE_COUNTS_SQL),
+    "order_status_history": (order_status.order_status_history, order_status.ORDER_STATUS_HISTORY_SQL),
+    "products_together": (invoices.products_together, invoices.PRODUCTS_TOGETHER_SQL),
+    "sales_star": (invoices.sales_star, invoices.SALES_STAR_SQL),
+    "layout_lookups": (order_files.layout_lookups, order_files.LAYOUT_LOOKUPS_SQL),
     "orders_clean_full_refresh": (landing.orders_clean_full_refresh, landing.ORDERS_CLEAN_FULL_REFRESH_SQL),
     "jsonl_drops_permissive_read": (landing.jsonl_drops_permissive_read, landing.JSONL_DROPS_PERMISSIVE_READ_SQL),
     "api_users_export": (landing.api_users_export, landing.API_USERS_EXPORT_SQL),
