@@ -758,3 +758,42 @@ SELECT join_way, join_type, count(*) AS joined_rows, coalesce(sum(a), 0)::DECIMA
 FROM f, (VALUES ('copied'), ('uncopied')) w(join_way), (VALUES ('inner'), ('left')) t(join_type)
 WHERE join_type = 'left' OR known GROUP BY 1, 2
 """
+
+
+def suspected_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that were probably sent twice: other ids, but one customer and amount, at most 24 hours apart.
+
+    An order's partner comes on the same or the next day, so rows meet only
+    others of their customer, amount and day, not the customer's whole history.
+    """
+    feed = with_amount(_feed(spark, base, "order_id", "customer_id", "amount", "created_at"))
+    known = feed.where("customer_id IS NOT NULL AND created_at IS NOT NULL AND amount_value IS NOT NULL")
+    sent = known.select("order_id", "customer_id", F.col("amount_value").alias("amount"), "created_at").distinct()
+    day = F.to_date("created_at")
+    first = sent.withColumn("day", day)
+    again = sent.select(
+        "customer_id",
+        "amount",
+        F.col("order_id").alias("again_id"),
+        F.col("created_at").alias("again_at"),
+        F.explode(F.array(day, F.date_sub(day, 1))).alias("day"),
+    )
+    pairs = first.join(again, ["customer_id", "amount", "day"]).where(
+        "order_id != again_id AND again_at >= created_at AND again_at <= created_at + INTERVAL 24 HOURS"
+    )
+    return pairs.groupBy(
+        F.least("order_id", "again_id").alias("order_id"),
+        F.greatest("order_id", "again_id").alias("other_order_id"),
+        "customer_id",
+        "amount",
+    ).agg(F.min(F.expr("timestampdiff(SECOND, created_at, again_at)")).alias("seconds_apart"))
+
+
+SUSPECTED_RETRIES_SQL = f"""
+WITH f AS (SELECT DISTINCT order_id, customer_id, created_at, {AMOUNT_SQL} AS amount FROM order_feed)
+SELECT x.order_id, y.order_id AS other_order_id, x.customer_id, x.amount,
+       min(abs(datesub('second', x.created_at, y.created_at))) AS seconds_apart
+FROM f x JOIN f y ON x.customer_id = y.customer_id AND x.amount = y.amount AND x.order_id < y.order_id
+WHERE y.created_at BETWEEN x.created_at - INTERVAL 24 HOURS AND x.created_at + INTERVAL 24 HOURS
+GROUP BY ALL
+"""

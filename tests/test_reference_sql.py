@@ -54,6 +54,7 @@ JOBS = {
     "amount_band_counts": (order_feed.amount_band_counts, order_feed.AMOUNT_BAND_COUNTS_SQL),
     "orders_in_period": (order_feed.orders_in_period, order_feed.ORDERS_IN_PERIOD_SQL),
     "labels_by_python": (order_feed.labels_by_python, order_feed.LABELS_BY_PYTHON_SQL),
+    "suspected_retries": (order_feed.suspected_retries, order_feed.SUSPECTED_RETRIES_SQL),
     "order_coverage": (order_feed.order_coverage, order_feed.ORDER_COVERAGE_SQL),
     "account_join_ways": (order_feed.account_join_ways, order_feed.ACCOUNT_JOIN_WAYS_SQL),
     "accounts_outside": (invoices.accounts_outside, invoices.ACCOUNTS_OUTSIDE_SQL),
