@@ -97,12 +97,13 @@ def _longest_earlier_runs(levels: list[DataFrame]) -> DataFrame:
 
 
 def without_repeated_runs(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 200
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 18
 ) -> DataFrame:
     """Delete every run of whole lines with ``min_chars`` characters or more that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same
-    document; the first copy of a run stays.  Returns the rows and columns of
+    document; the first copy of a run stays.  The default length takes standing
+    lines such as licences and leaves words that recur by chance.  Returns the rows and columns of
     ``docs`` with the shortened text, and ``lines_removed`` (which replaces a
     column of that name).  A text of which nothing is left becomes empty.
 

@@ -55,5 +55,13 @@ def test_short_repeats_stay_and_other_columns_are_kept(table):
     assert sorted(map(tuple, out.collect())) == [(1, f"top\n{passage}\nend", "x", 0), (2, "", "y", 3), (3, "", "z", 2)]
 
 
+def test_standing_lines_go_and_chance_repeats_stay(table):
+    rows = [(i, f"Chapter {i}\nSee also:\nAll rights reserved.\nYes.\nNo. {i}\nNt onor. The of it.") for i in range(4)]
+    got = {r.doc_id: r.text for r in without_repeated_runs(table(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], **{i: f"Chapter {i}\nNo. {i}" for i in (1, 2, 3)}}
+    apart = [(i, f"See also:\n{i}\nYes, indeed.\n{i}") for i in range(4)]
+    assert sorted(map(tuple, without_repeated_runs(table(apart, "doc_id long, text string")).collect())) == [(*r, 0) for r in apart]
+
+
 def test_no_rows(table):
     assert without_repeated_runs(table([], "doc_id long, text string")).collect() == []
