@@ -19,13 +19,21 @@ from ledgerlake.llm.token_counts import token_count
 from ledgerlake.tables import read_table
 
 #: A text with a smaller share of n-grams of any known language is taken for none.
-LEAST_LANGUAGE_SHARE = 0.1
+#: Languages that share an alphabet have about 0.2 in common.
+LEAST_LANGUAGE_SHARE = 0.35
+
+#: Texts with fewer n-grams are too short for that, and need only the share below.
+FEWEST_NGRAMS = 80
+LEAST_SHARE_IF_SHORT = 0.1
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the labelled documents teach."""
     judged = with_language(docs, learn_languages(docs))
-    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+    ngrams = F.octet_length(F.regexp_replace("text", r"\PL+", " "))
+    short = (F.col("score") >= LEAST_SHARE_IF_SHORT) & (ngrams < FEWEST_NGRAMS)
+    known = (F.col("score") >= LEAST_LANGUAGE_SHARE) | short
+    return judged.where((F.col("lang_pred") != "und") & known).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The stages one after another over rows made up for this test."""
 
+import os
+
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,6 +38,22 @@ def test_each_stage_acts_and_keeps_clean_documents(spark, table, work_dir):
     assert sorted(r.doc_id for r in packed) == [0, 1, 3, 4, 9] and min(r.tokens for r in packed) > 0
 
 
+def test_documents_in_a_language_without_labels_are_dropped(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("length(text) > 100")
+    untaught = docs.withColumn("lang", F.when(F.col("lang") != "fr", F.col("lang")))
+    share = lambda df: corpus_pipeline.in_a_known_language(spark, df, "").count() / df.count()
+    kept = corpus_pipeline.in_a_known_language(spark, untaught, "").groupBy(F.col("lang").isNull()).count().collect()
+    of = {r[0]: r[1] for r in untaught.groupBy(F.col("lang").isNull()).count().collect()}
+    kept = {r[0]: r[1] / of[r[0]] for r in kept}
+    assert kept.get(True, 0) < 0.05 and kept[False] > 0.99 and share(docs) > 0.99
+
+
+def test_short_documents_stay(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    short = docs.withColumn("text", F.substring("text", 1, 30)).where(r"text rlike '\\pL{3}'")
+    assert corpus_pipeline.in_a_known_language(spark, docs.union(short), "").count() > 0.995 * (docs.count() + short.count())
+
+
 def test_no_documents(spark, table, work_dir):
     table([], SCHEMA).write.parquet(f"{work_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, work_dir).collect() == []
