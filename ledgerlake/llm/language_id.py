@@ -88,8 +88,8 @@ def learn_languages(
 ) -> LanguageFilter:
     """Learn which n-grams each language has from texts with a known language.
 
-    Of every language about ``texts_per_language`` texts are read, or all if it
-    has fewer; a hash of the text chooses them.  A language holds an n-gram that makes up ``least_rate`` of its
+    Of every language about ``texts_per_language`` different texts are read, or
+    all if it has fewer; a hash of the text chooses them, and copies count once.  A language holds an n-gram that makes up ``least_rate`` of its
     n-grams or more; so it holds 1 / ``least_rate`` at most, which bounds what
     reaches the driver.  Rows with a null text or language teach nothing.  Up
     to 64 languages fit in a cell; more raise an error.
@@ -97,12 +97,13 @@ def learn_languages(
     texts = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    sizes = texts.groupBy("lang").agg(F.count("*").alias("n")).limit(65).collect()
+    different = texts.select("lang", F.xxhash64("text").alias("key")).distinct()
+    sizes = different.groupBy("lang").agg(F.count("*").alias("n")).limit(65).collect()
     if len(sizes) > 64:
         raise ValueError("more than 64 languages")
     parts = 1 << 30
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, parts * texts_per_language // r.n)])
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share[F.col("lang")]) if sizes else texts
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share[F.col("lang")]).distinct() if sizes else texts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

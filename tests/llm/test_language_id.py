@@ -35,6 +35,16 @@ def test_odd_texts(table):
     assert [got[i][0] for i in (4, 5, 6, 8)] == ["en", "de", "en", "en"] and all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_copies_teach_no_more_than_one_text(table):
+    other = ("a quick zebra jumps", "en")
+    learned = [
+        learn_languages(table(rows, "text string, lang string"), texts_per_language=5, least_rate=0.01)
+        for rows in ([*KNOWN, other], [*KNOWN * 500, other])
+    ]
+    assert learned[0].languages == learned[1].languages == ["de", "en"]
+    assert (learned[0].cells == learned[1].cells).all()
+
+
 def test_nothing_to_learn_and_no_rows(table):
     none = learn_languages(table([], "text string, lang string"))
     df = table([("text",)], "text string")
