@@ -43,9 +43,16 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    others = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows with equal id and text are one document, of which one row stays.  Rows
+    without an id get one made from their text, above 2^62, so that copies with
+    an id are preferred to them.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("key", F.coalesce("doc_id", made))
+    others = near_duplicate_groups(named, "key").where("not kept").select(F.col("doc_id").alias("key")).distinct()
+    return named.join(others, "key", "left_anti").dropDuplicates(["key", "text"]).select(docs.columns)
 
 
 def in_training_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

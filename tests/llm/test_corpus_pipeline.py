@@ -38,6 +38,15 @@ def test_each_stage_acts_and_keeps_clean_documents(spark, table, work_dir):
     assert sorted(r.doc_id for r in packed) == [0, 1, 3, 4, 9] and min(r.tokens for r in packed) > 0
 
 
+def test_one_row_of_repeated_documents_stays(spark, table):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in ("one", "two", "three"))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, f"{b} more"), (3, c), (3, b[:90]), (None, None)]
+    docs = table([(i, t, "en", "web", len(t or "")) for i, t in rows], SCHEMA)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 5 and {(1, a), (3, c), (3, b[:90]), (None, None)} < set(got)
+    assert set(got) & {(None, b), (None, f"{b} more")}
+
+
 def test_documents_in_a_language_without_labels_are_dropped(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("length(text) > 100")
     untaught = docs.withColumn("lang", F.when(F.col("lang") != "fr", F.col("lang")))
