@@ -57,11 +57,15 @@ def best_products(rows: DataFrame, queries: DataFrame, k: int = 5, parts: int =
     """
     table, asked = saved(rows.select("id", "vector"), "vectors"), saved(queries.select("id", "vector"), "queries")
     n_rows, n_queries = table.count(), asked.count()
+    first = table.select(F.size("vector")).head()
+    length = first[0] if first else 0
+    width = max(1, -(-length // parts))
+    # Short vectors fill fewer lists than asked for, and the cutoff is divided by those.
+    parts = max(1, -(-length // width))
 
     def lists(df: DataFrame) -> DataFrame:
-        width = F.ceil(F.size("vector") / parts).cast("int")
         part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-        cut = df.withColumn("part", part).withColumn("vector", F.slice("vector", F.col("part") * width + 1, width))
+        cut = df.withColumn("part", part).withColumn("vector", F.slice("vector", F.col("part") * width + 1, F.lit(width)))
         return cut.where(F.size("vector") > 0)
 
     def entries(asked: DataFrame) -> DataFrame:

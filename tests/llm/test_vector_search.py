@@ -79,6 +79,13 @@ def test_products_are_exact(table):
         assert got == want
 
 
+def test_negative_products_of_short_vectors(table):
+    for size, parts in ((1, 2), (5, 4)):
+        rows = table([(i, [i] * size) for i in range(1, 30)] + [(99, [-1] * size)], "id long, vector array<long>")
+        got = sorted(tuple(r) for r in best_products(rows, rows.where("id = 99"), k=5, parts=parts).collect())
+        assert got == [(99, n, n, -n * size) for n in range(1, 6)]
+
+
 def test_products_of_few_or_large_vectors(table):
     rows = table([(1, [1 << 30, 1]), (2, [-(1 << 30), 5]), (50, [1, 1])], "id long, vector array<long>")
     got = sorted(tuple(r) for r in best_products(rows, rows.where("id > 1")).collect())
