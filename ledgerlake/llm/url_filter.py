@@ -56,22 +56,43 @@ def plain_address(url: Column) -> Column:
     return F.when(F.size(told) > 0, F.concat(address, F.lit("?"), F.array_join(told, "&"))).otherwise(address)
 
 
+def _without_dots(path: Column) -> Column:
+    """The path without ``.`` and ``..`` segments, each ``..`` taking away the one before it."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done)
+        .otherwise(F.array_append(done, part)),
+    )
+    return F.array_join(kept, "/")
+
+
+def address_from(url: Column, to: Column) -> Column:
+    """The whole address that ``to`` means in a page at ``url``; null if it names no other page."""
+    site = F.regexp_extract(url, "^.*?://[^/?#]*", 0)
+    path, rest = F.regexp_extract(to, "^[^?#]*", 0), F.regexp_extract(to, r"[?#].*$", 0)
+    folder = F.concat(F.regexp_extract(path_of(url), "^(.*)/", 1), F.lit("/"))
+    return (
+        F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(F.instr(to, "://") > 0, to))
+        .when(to.startswith("//"), F.concat(F.lit("https:"), to))
+        .when(to.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .when(to.startswith("?"), F.concat(site, path_of(url), to))
+        .when((to != "") & ~to.startswith("#"), F.concat(site, _without_dots(F.concat(folder, path)), rest))
+    )
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Pairs of addresses (``a``, ``b``) of the same page.
 
     A page's own address goes with its plain spelling, with the canonical
     address that it names, and with the one that it sends visitors to.
-    Addresses in a page may be whole or begin with a slash; others are left out.
+    Addresses in a page may be whole or relative to its own.
     """
     url = F.col(url_col)
-    site = F.regexp_extract(url, "^.*?://[^/?#]*", 0)
     named = [F.regexp_extract(F.col(html_col), pattern, 1) for pattern in (CANONICAL, REFRESH)]
-    whole = [
-        F.when(F.instr(to, "://") > 0, to)
-        .when(to.startswith("//"), F.concat(F.lit("https:"), to))
-        .when(to.startswith("/"), F.concat(site, to))
-        for to in named
-    ]
+    whole = [address_from(url, to) for to in named]
     return (
         pages.where(F.instr(url, "://") > 0)
         .select(url.alias("a"), F.explode(F.array(plain_address(url), *whole)).alias("b"))

@@ -1,6 +1,6 @@
 """Rules, addresses and aliases of pages, against verdicts worked out by hand."""
 
-from ledgerlake.llm.url_filter import DEFAULT_RULES, judged_pages, page_links, plain_address
+from ledgerlake.llm.url_filter import DEFAULT_RULES, address_from, judged_pages, page_links, plain_address
 from pyspark.sql import functions as F
 
 RULES = "host string, path string, verdict string"
@@ -61,6 +61,27 @@ def test_verdicts_reach_aliases(table):
     assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
 
 
+def test_relative_addresses(table):
+    want = {
+        "page.html": "http://a.net/b/c/page.html",
+        "../x?y=/../z": "http://a.net/b/x?y=/../z",
+        "../../../x/.": "http://a.net/x/",
+        "./": "http://a.net/b/c/",
+        "?id=2": "http://a.net/b/c/d?id=2",
+        "/x/../y": "http://a.net/y",
+        "//b.net/x": "https://b.net/x",
+        "http://b.net/../x": "http://b.net/../x",
+        "#top": None,
+        "mailto:me": None,
+        "": None,
+    }
+    df = table([(t,) for t in want], "to string")
+    assert {r[0]: r[1] for r in df.select("to", address_from(F.lit("http://a.net/b/c/d?id=1"), F.col("to"))).collect()} == want
+    assert df.where("to = 'page.html'").select(address_from(F.lit("http://a.net"), F.col("to"))).first()[0] == "http://a.net/page.html"
+    pages = [(1, "http://a.net/b/c", "<link rel=canonical href=../x.html>", ""), (2, "http://a.net/x.html", "", "")]
+    assert {v[3] for v in verdicts(table, pages, rules=[("a.net", "/x", "block")]).values()} == {"block"}
+
+
 def test_plain_addresses(table):
     df = table([("HTTP://WWW.A.net/B.html?ref=x&page=2#t",), ("https://a.net/B/?page=2",), ("https://a.net/B?page=3",)], "url string")
     got = {r[0] for r in df.select(plain_address(F.col("url"))).collect()}
