@@ -32,9 +32,9 @@ WINDOW = 5
 FEWEST_WORDS = 10
 MOST_REPEATED = 20
 
-#: A text is kept from this score on.  Trusted texts lie above 0, as they make
-#: up most of a usable corpus; texts of other matter lie below.
-LEAST_SCORE = -0.06
+#: A text is kept from this score on.  Texts like the trusted ones lie near 0, a
+#: little below it where few trusted texts are known; junk lies below -1.
+LEAST_SCORE = -0.5
 
 #: N-grams of ratio 0 that are added to each text, so that a few rare words don't condemn a short one.
 NEUTRAL = 32

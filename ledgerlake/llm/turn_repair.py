@@ -34,6 +34,9 @@ BLOCK = 1024
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 PRICE = {KEEP: 0, REROLE: 3, DELETE: 4, INSERT: 3}
 
+#: Messages of equal turn and role go by so many characters of their texts.
+TIE_LENGTH = 64
+
 #: Letters of what can be wrong with a message.
 FAULTS = {"b": "blank", "d": "duplicate", "t": "truncated"}
 
@@ -173,23 +176,22 @@ def _rowwise(work: Callable, kind: str, *columns: str) -> Column:
 
 def _along_conversations(blocks: DataFrame, value: str, work: Callable, kind: str, name: str) -> DataFrame:
     """Add ``name``: what ``work`` makes of the values of all blocks of a conversation, for each block."""
-    lists = blocks.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("block", value))).alias("found"))
-    made = lists.select(F.col("found.block").alias("block"), F.col(f"found.{value}").alias("values")).withColumn(
-        "made", _rowwise(work, kind, "values")
+    lists = blocks.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("p", value))).alias("found"))
+    made = lists.select(F.col("found.p").alias("p"), F.col(f"found.{value}").alias("values")).withColumn(
+        name, _rowwise(work, kind, "values")
     )
-    each = made.select(F.inline(F.arrays_zip("block", "made"))).withColumnRenamed("made", name)
-    return blocks.join(each, "block")
+    return blocks.join(made.select(F.inline(F.arrays_zip("p", name))), "p")
 
 
 def _numbered(messages: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
-    """The messages with ``p``, a number that grows by one within each conversation's part of a file."""
+    """The messages in order, with ``p``, a number that grows by one within each conversation's part of a file."""
     named = messages.select(
         F.col(conversation).alias("conversation"),
         F.col(turn).alias("turn"),
         F.coalesce(role, F.lit("")).alias("role"),
         F.coalesce(text, F.lit("")).alias("text"),
     )
-    order = ["conversation", "turn", "role", F.md5("text")]
+    order = ["conversation", "turn", "role", F.left("text", F.lit(TIE_LENGTH)), F.md5("text")]
     ordered = named.repartitionByRange(*order).sortWithinPartitions(*order)
     return saved(ordered.withColumn("p", F.monotonically_increasing_id()), "messages")
 
@@ -212,7 +214,6 @@ def _blocks(messages: DataFrame) -> DataFrame:
         .agg(in_order.alias("found"))
         .select(
             "conversation",
-            "block",
             F.col("found")[0]["p"].alias("p"),
             F.array_join("found.role", "").alias("roles"),
             F.array_join("found.fault", "").alias("faults"),
@@ -253,7 +254,7 @@ def repaired_turns(
     """The repaired messages, and a report on each conversation.
 
     Messages count in the order of their turns, null first, and those of equal
-    turn in the order of role and text.  A message's first fault counts: it is
+    turn in the order of role and of the beginning of the text.  A message's first fault counts: it is
     blank, repeats an earlier one of its role, or is truncated (does not end in
     ``.``, ``!`` or ``?``).  Blank and repeated ones are always deleted.  Among
     equally light edits the row of letters that sorts first is taken.
@@ -298,18 +299,18 @@ def repaired_turns(
 
 def _report(numbered: DataFrame, chosen: DataFrame, turns: DataFrame) -> DataFrame:
     """What was found in each conversation and what was done about it."""
-    after = F.lead("roles").over(Window.partitionBy("conversation").orderBy("block"))
+    after = F.lead("roles").over(Window.partitionBy("conversation").orderBy("p"))
     pairs = F.concat("roles", F.coalesce(F.substring(after, 1, 1), F.lit("")))
     fitting = F.regexp_count(pairs, F.lit("s(?=u)|u(?=a)|a(?=u)"))
     count = lambda fault: F.sum(F.length("faults") - F.length(F.replace("faults", F.lit(fault)))).alias(FAULTS[fault])
-    edits = F.sort_array(F.collect_list(F.struct("block", "edits")))
+    edits = F.sort_array(F.collect_list(F.struct("p", "edits")))
     found = (
         chosen.withColumn("illegal", F.length(pairs) - 1 - fitting)
         .groupBy("conversation")
         .agg(
             *[count(fault) for fault in FAULTS],
             F.sum("illegal").cast("long").alias("illegal"),
-            F.min_by("cost", "block").alias("cost"),
+            F.min_by("cost", "p").alias("cost"),
             F.array_join(edits["edits"], "").alias("audit"),
         )
     )

@@ -72,6 +72,7 @@ def test_every_document_is_judged_without_python_or_a_shuffle_of_texts(spark, sf
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     assert judged.columns == ["doc_id", "score", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     assert judged.count() == docs.count()
-    shares = judged.where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    shares = judged.where("not base_failed").join(labels, "doc_id", "left").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
     kept = {r.quality: r.kept for r in shares.collect()}
-    assert kept[1] > 0.95 and kept[0] < 0.2
+    # Texts without a label were not learned from; about one in twelve of them is junk.
+    assert kept[1] > 0.99 and kept[0] < 0.2 and 0.85 < kept[None] < 0.97
