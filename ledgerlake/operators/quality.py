@@ -109,3 +109,14 @@ def row_differences(a: DataFrame, b: DataFrame) -> tuple[int, int]:
     is how a rerun of the same load is shown to change nothing.
     """
     return a.exceptAll(b).count(), b.exceptAll(a).count()
+
+
+def require_same_rows(before: DataFrame, after: DataFrame, what: str) -> None:
+    """Raise unless both tables hold the same rows, repeats counted.
+
+    Both are counted in one grouped pass; only the number of differing rows comes back.
+    """
+    signed = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    differing = signed.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n != 0").count()
+    if differing:
+        raise ReconciliationError(f"{what}: {differing} different row(s) changed")

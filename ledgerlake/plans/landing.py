@@ -4,7 +4,7 @@ a copy manifest, CSV type inference and the users-API export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_whole_json
@@ -98,11 +98,13 @@ USER_SCHEMA = (
 )
 
 
-def user_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def user_rows(payloads: DataFrame, only_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """(users, set_aside): one row per array element with a usable id, and the rest with a reason.
 
     Payloads other than status 200 with a JSON array body are set aside
-    whole; elements without an integer id are set aside one by one.
+    whole; elements without an integer id are set aside one by one.  With
+    ``only_text``, a name, email, city or company that is no JSON string
+    (a number, an object) is NULL instead of its text.
     """
     body = parse_whole_json("body")
     is_array = F.coalesce(F.schema_of_variant(body).startswith("ARRAY"), F.lit(False))
@@ -123,16 +125,23 @@ def user_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_id = F.coalesce(
         ((F.col("_kind") == "BIGINT") | id_text.rlike(r"^[0-9]+\z")) & id_text.try_cast("bigint").isNotNull(), F.lit(False)
     )
+
+    def field(path: str) -> Column:
+        if not only_text:
+            return F.col(f"u.{path}")
+        kind = F.schema_of_variant(F.variant_get(F.try_parse_json("_text"), f"$.{path}", "variant"))
+        return F.when(kind == "STRING", F.col(f"u.{path}"))
+
     bad_elements = elements.where(~has_id).select("payload_id", "element", F.lit("missing_or_bad_id").alias("reason"))
     users = elements.where(has_id).select(
         "payload_id",
         "fetched_at",
         "element",
         id_text.cast("bigint").alias("id"),
-        F.col("u.name").alias("name"),
-        F.col("u.email").alias("email"),
-        F.col("u.address.city").alias("city"),
-        F.col("u.company.name").alias("company"),
+        field("name").alias("name"),
+        field("email").alias("email"),
+        field("address.city").alias("city"),
+        field("company.name").alias("company"),
     )
     return users, bad_payloads.unionByName(bad_elements)
 
@@ -201,7 +210,7 @@ JSONL_DROPS_PERMISSIVE_READ_SQL = """
 WITH l0 AS (
   SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line,
          CASE WHEN json_valid(line) THEN line END AS vj
-  FROM landed_lines WHERE file_name LIKE '%.jsonl' AND trim(line) <> ''),
+  FROM landed_lines WHERE file_name LIKE '%.jsonl' AND regexp_matches(line, '[^ \\t\\r\\n\\f\\v]')),
 l AS (SELECT *, coalesce(json_type(vj) = 'OBJECT', false) AS obj FROM l0),
 v AS (
   SELECT *,

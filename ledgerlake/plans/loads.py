@@ -246,7 +246,7 @@ def orders_insert_only_load(spark: SparkSession, base: str, target_root: str | N
         "order_id", "customer_id", "customer", "created_at", F.col("amount_value").alias("amount"), "source_file"
     )
     root = target_root or new_work_dir(spark, "orders-insert-only")
-    held = audited.read_version(spark, root, schema=kept.schema).select("order_id")
+    held = audited.held_keys(root, kept, ["order_id"])
     audited.publish(
         kept.join(held, "order_id", "left_anti"), root, "INSERT", check=key_check(["order_id"]), keys=["order_id"]
     )
@@ -325,8 +325,10 @@ def merged_target(rows: DataFrame, report: DataFrame) -> DataFrame:
 def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None = None) -> DataFrame:
     """Clean, reject, deduplicate and merge every landed file; one report row per file.
 
-    Rejected rows are kept with their raw amount and reason; a file in which
-    an order keeps two distinct rows fails and merges nothing.
+    Rejected rows are kept with their raw amount and reason in the table
+    ``rejected``, once the merge is published; those that it already holds are
+    not added again.  A file in which an order keeps two distinct rows fails and
+    merges nothing.
     """
     feed = read_table(spark, base, "order_feed", "source_file", "order_id", "customer", "amount")
     rows = clean_merge_rows(feed)
@@ -336,10 +338,10 @@ def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None =
     shared_root(spark)
     report = clean_merge_report(rows, feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"))).checkpoint()
     check_report(report)
-    rows.where(F.col("reason").isNotNull()).select(
-        "source_file", "order_id", "customer", "raw_amount", "reason"
-    ).write.mode("append").parquet(f"{root}/rejected")
     audited.publish(merged_target(rows, report), root, "MERGE", check=key_check(["order_id"]), keys=["order_id"])
+    rejected = rows.where(F.col("reason").isNotNull()).select("source_file", "order_id", "customer", "raw_amount", "reason")
+    known = audited.read_version(spark, f"{root}/rejected", schema=rejected.schema)
+    audited.publish(rejected.exceptAll(known), f"{root}/rejected", "QUARANTINE", keys=[])
     return report
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import landing_day, parse_order_date
 from ledgerlake.operators.orders import current_orders, with_amount
-from ledgerlake.operators.quality import ReconciliationError
+from ledgerlake.operators.quality import ReconciliationError, require_same_rows
 from ledgerlake.plans.order_feed import ORDERS_CSV_HEADER, current_order_lines
 from ledgerlake.session import new_work_dir, shared_root
 from ledgerlake.sources.marks import read_mark
@@ -35,15 +35,29 @@ def partitioned_archive(spark: SparkSession, base: str, out_dir: str | None = No
     """Archive every feed row under one folder per order day, one file per folder.
 
     Returns per folder the rows read back and the number of data files in it.
+    The fullest day is then read back by itself, from its own folder, and the
+    job raises if its rows are not those written.
     """
     path = out_dir or new_work_dir(spark, "orders-archive")
     feed = read_table(spark, base, "order_feed")
     write_compacted(feed.withColumn("order_day", F.to_date("created_at")), path, "order_day")
     archived = spark.read.parquet(path)
-    return archived.groupBy("order_day").agg(
+    # One row per day.
+    shared_root(spark)
+    folders = archived.groupBy("order_day").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct(F.col("_metadata.file_path")).alias("file_count"),
-    )
+    ).checkpoint()
+    check_fullest_day(spark, path, folders, feed)
+    return folders
+
+
+def check_fullest_day(spark: SparkSession, path: str, folders: DataFrame, feed: DataFrame) -> None:
+    """Raise if the day with most rows, read from the archive, differs from that day in the feed."""
+    fullest = folders.where("order_day is not null").orderBy(F.desc("row_count"), "order_day").first()
+    if fullest is not None:
+        day = F.to_date("created_at") == F.lit(fullest["order_day"])
+        require_same_rows(feed.where(day), read_archive_day(spark, path, fullest["order_day"]).drop("order_day"), "the archived day")
 
 
 def read_archive_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:

@@ -96,7 +96,7 @@ def read_jsonl_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     ``corrupt_record`` holds the line when it is not an object or a present
     value does not convert.  With ``strict`` the read raises instead.
     """
-    body = files_ending(lines, ".jsonl").where(F.trim("line") != "")
+    body = files_ending(lines, ".jsonl").where(F.col("line").rlike(r"\S"))
     v = parse_whole_json("line")
     body = body.withColumn("_v", v).withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     values, failed = {}, F.lit(False)

@@ -47,6 +47,18 @@ def write_compacted(df: DataFrame, path: str, partition_col: str, mode: str = "o
     return path
 
 
+def overwrite_folders(df: DataFrame, path: str, partition_col: str) -> str:
+    """Replace the folders of the values that ``df`` holds; all other folders keep their files.
+
+    ``df`` must not read the folders that it replaces.  Small values are written
+    by one task each; a large one is split into files of the session's advisory
+    partition size, so no task writes a whole hot folder.
+    """
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)
+    return path
+
+
 def write_clustered(
     df: DataFrame,
     path: str,

@@ -163,3 +163,25 @@ def test_one_archived_day_reads_one_folder(spark, work_dir):
     day = order_files.read_archive_day(spark, f"{work_dir}/archive", dt.date(2025, 1, 2))
     assert sorted(r.id for r in day.collect()) == [1, 4, 7] and len(day.inputFiles()) <= 3
     assert {r.f.count("order_day=2025-01-02") for r in day.select(F.input_file_name().alias("f")).collect()} == {1}
+
+
+def test_rerun_of_the_clean_merge_adds_no_rejected_rows(spark, work_dir):
+    base = feed(spark, f"{work_dir}/in", [(1, 7, "1.00", 0, "a"), (2, 7, "x", 0, "a"), (2, 7, "x", 0, "a"), (3, 7, None, 0, "b")])
+    for _ in range(2):
+        loads.orders_clean_merge(spark, base, f"{work_dir}/target")
+        rejected = audited.read_version(spark, f"{work_dir}/target/rejected").collect()
+        assert sorted((r.order_id, r.raw_amount, r.reason) for r in rejected) == [
+            (2, "x", "invalid_amount"), (2, "x", "invalid_amount"), (3, None, "missing_amount")
+        ]
+    # Refused rows are kept only once the merge is published.
+    assert audited.current_version(spark, f"{work_dir}/target") == 1
+
+
+def test_held_keys_are_those_of_the_batch(spark, work_dir):
+    target = f"{work_dir}/t"
+    batch = spark.createDataFrame([(2,), (9,), (None,)], "id long")
+    assert audited.held_keys(target, batch, ["id"]).count() == 0
+    audited.publish(spark.range(5), target, "WRITE")
+    audited.publish(spark.range(2, 7), target, "MERGE", keys=["id"])
+    assert [r.id for r in audited.held_keys(target, batch, ["id"]).collect()] == [2]
+    assert audited.history(spark, target).orderBy("version").collect()[1].row_count == 7
