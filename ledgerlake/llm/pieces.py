@@ -33,13 +33,10 @@ from ledgerlake.tables import read_table
 SPACE = "▁"
 
 #: Characters of encoded words, and pairs of pieces, that a worker remembers at most; then it starts afresh.
-_REMEMBERED = 4_000_000
+_REMEMBERED = 2_000_000
 
 #: Characters of texts whose new words are searched together.
-_TOGETHER = 8_000_000
-
-#: Longer words are searched as a stream.
-_LONG_WORD = 64
+_TOGETHER = 4_000_000
 
 
 def default_model() -> str:
@@ -111,17 +108,21 @@ class PieceModel:
             begin -= 1
             piece = text[begin:end]
 
-    def search(self, chars: Iterable[str]) -> Iterator[str]:
+    def search(self, chars: Iterable[str], window: str = "", last: list[str] | None = None) -> Iterator[str]:
         """Give out the pieces of a text of any length while reading it.
 
-        A character that no piece holds is given out as it is.
+        A character that no piece holds is given out as it is.  The search may
+        go on from a text's beginning, ``window``, with ``last``, the last piece
+        at each position of it; the positions that follow are added to ``last``
+        until the first pieces are given out.
         """
-        window, last, before, end = "", [""], "", 0
+        last = [""] if last is None else last
+        before, end, full, last_piece = "", len(window), 8 * self.longest, self._last_piece
         for char in chars:
             window += char
             end += 1
-            last.append(self._last_piece(window, end, last, before))
-            if end >= 8 * self.longest:
+            last.append(last_piece(window, end, last, before))
+            if end >= full:
                 ends = set(range(end - self.longest + 1, end + 1))
                 while len(ends) > 1:
                     latest = max(ends)
@@ -147,24 +148,17 @@ class PieceModel:
         return self._codes.get(piece) or np.array([self.bytes[b] for b in piece.encode()], np.int32).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words."""
-        before, last, codes = "", [""], [b""]
+        """Search new words and remember their ids, each from where it departs from the word before."""
+        before, last = "", [""]
         for word in sorted(words):
-            text = word.replace(" ", SPACE)
-            if len(text) > _LONG_WORD:
-                self._words[word] = b"".join(map(self._code, self.search(text)))
-                continue
-            same = 0
-            for a, b in zip(before, text):
+            text, same = word.replace(" ", SPACE), 0
+            for a, b in zip(before[: len(last) - 1], text):
                 if a != b:
                     break
                 same += 1
-            del last[same + 1 :], codes[same + 1 :]
-            for end in range(same + 1, len(text) + 1):
-                piece = self._last_piece(text, end, last)
-                last.append(piece)
-                codes.append(codes[end - len(piece)] + self._code(piece))
-            self._words[word], before = codes[-1], text
+            del last[same + 1 :]
+            self._words[word] = b"".join(map(self._code, self.search(text[same:], text[:same], last)))
+            before = text
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text; no piece reaches from one word or line into the next."""
@@ -202,7 +196,8 @@ def encode_pieces(text: Column | str, model: str | None = None) -> Column:
         bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *ids]), mask=texts.is_null())
 
-    return encode(text)
+    # Otherwise Spark would encode a text anew for every later use of its ids.
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column | str, model: str | None = None) -> Column:

@@ -5,7 +5,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.pieces import PieceModel, decode_pieces, default_model, encode_pieces
+from ledgerlake.llm.pieces import PieceModel, decode_pieces, default_model, document_pieces, encode_pieces
 
 PARTS = ["a", "b", "the", " ", "  ", "\n", "é", "中", "😀", "▁", "①", "ing", "1", "...", "<", "t", "in", "==", "\t", "ß", "́"]
 
@@ -43,3 +43,17 @@ def test_columns(table):
     assert len(got) == 5 and all(r.back == r.text for r in got)
     assert {r.text: r.ids for r in got}[""] == [] and {r.text: r.ids for r in got}[None] is None
     assert out.where("false").collect() == []
+
+
+def test_every_document_is_encoded_once(spark, odd):
+    """The ids are used three times: given back, counted and decoded."""
+    found = document_pieces(spark, odd)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("encode(") == 1
+    library = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
+    rows = found.collect()
+    assert found.columns == ["doc_id", "pieces", "n_pieces", "restored"] and len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id]
+        assert row.pieces == (None if text is None else library.encode(text))
+        assert row.n_pieces == (None if text is None else len(row.pieces)) and row.restored == (None if text is None else True)
