@@ -36,14 +36,17 @@ ORDER_FEED_SCHEMA = (
 
 
 def order_feed_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Violation counts of the feed's column tests (NULL passes all but not-null)."""
+    """Violation counts of the feed's column tests (NULL passes all but not-null).
+
+    Rows are counted per customer before these are looked up among the accounts,
+    so a customer with very many rows is one row there.
+    """
     feed = read_table(spark, base, "order_feed", "order_id", "customer_id", "amount", "created_at", "status")
-    accounts = read_table(spark, base, "accounts", "customer_id").distinct().select(
-        F.col("customer_id").alias("_acct")
-    )
-    tagged = feed.join(accounts, feed["customer_id"] == accounts["_acct"], "left")
+    accounts = read_table(spark, base, "accounts", "customer_id")
+    per_customer = feed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = references_missing(per_customer, "customer_id", accounts, "customer_id")
     amount = parse_amount("amount")
-    row_checks = tagged.agg(
+    row_checks = feed.agg(
         F.count_if(F.col("customer_id").isNull()).alias("customer_id_not_null"),
         F.count_if(F.col("amount").isNull()).alias("amount_not_null"),
         F.count_if(F.col("created_at").isNull()).alias("created_at_not_null"),
@@ -51,10 +54,10 @@ def order_feed_checks(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(
             F.col("amount").isNotNull() & (amount.isNull() | (amount < 0) | (amount > F.lit(MAX_AMOUNT)))
         ).alias("amount_domain"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("_acct").isNull()).alias("customer_reference"),
     )
+    references = unknown.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("customer_reference"))
     unique = unique_violations(feed, ["order_id"]).agg(F.count(F.lit(1)).alias("order_id_unique"))
-    return checks_table(row_checks).unionByName(checks_table(unique))
+    return checks_table(row_checks).unionByName(checks_table(references)).unionByName(checks_table(unique))
 
 
 ORDER_FEED_CHECKS_SQL = """

@@ -15,6 +15,7 @@ from ledgerlake.session import new_work_dir
 from ledgerlake.sources import audited
 from ledgerlake.sources.catalog import temporary_copy
 from ledgerlake.sources.marks import read_mark
+from ledgerlake.sources.sinks import write_report
 from ledgerlake.tables import read_table
 
 #: The session view that holds the orders as they would be after the load.
@@ -54,7 +55,8 @@ def order_load_preview(
     # Of two versions that are equally old the load takes the waiting one.
     copy = latest(temporary_copy(held, batch, "held_and_waiting_orders"), ["order_id"], ["created_at", "is_extra"])
     copy.drop("is_extra").createOrReplaceTempView(PREVIEW_VIEW)
-    totals(held, "before").unionByName(totals(spark.table(PREVIEW_VIEW), "after")).write.mode("overwrite").parquet(f"{root}/totals")
+    before_and_after = totals(held, "before").unionByName(totals(spark.table(PREVIEW_VIEW), "after"))
+    write_report(before_and_after, f"{root}/totals", mode="overwrite")
     require_same_rows(_newest(rows.where(~waiting)), audited.read_version(spark, root), "the preview")
 
     old = held.select("order_id", F.struct("created_at", "amount", "status").alias("held"))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions import normalize_name, parse_amount
 from ledgerlake.operators.dedup import keep_first, latest
+from ledgerlake.operators.layout import computed_once
 from ledgerlake.operators.orders import VERSION_ORDER, current_orders, loadable, with_amount
 from ledgerlake.operators.quality import QualityError
 from ledgerlake.session import new_work_dir, shared_root
@@ -165,8 +166,9 @@ def build_revenue_mart(spark: SparkSession, root: str) -> DataFrame:
         F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
     path = f"{root}/marts/{uuid.uuid4().hex[:12]}"
-    revenue.where("customer_id is not null").write.parquet(f"{path}/customer_revenue")
-    revenue.where("customer_id is null").drop("customer_id").write.parquet(f"{path}/without_customer")
+    with computed_once(revenue) as totals:
+        totals.where("customer_id is not null").write.parquet(f"{path}/customer_revenue")
+        totals.where("customer_id is null").drop("customer_id").write.parquet(f"{path}/without_customer")
     mart = spark.read.parquet(f"{path}/customer_revenue")
     check_mart(mart, spark.read.parquet(f"{path}/without_customer"), orders)
     return mart

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import (
@@ -24,14 +24,14 @@ from ledgerlake.functions import (
     strip_blanks,
     zero_if_null,
 )
-from ledgerlake.functions.udfs import amount_category_safe_udf
+from ledgerlake.functions.udfs import amount_category_safe_udf, amount_category_udf
 from ledgerlake.operators.aggregates import salted_aggregate
 from ledgerlake.operators.dedup import conflicting_keys, flag_repeats, latest
-from ledgerlake.operators.joins import KeyRepeatsError, join_with_indicator, references_missing, repeated_keys
+from ledgerlake.operators.joins import guarded_join, join_with_indicator, references_missing
 from ledgerlake.operators.layout import partition_profile
 from ledgerlake.operators.orders import current_orders, with_amount
 from ledgerlake.operators.ranking import top_n_per_group, whole_table_ranks, with_neighbours
-from ledgerlake.tables import read_table
+from ledgerlake.tables import read_table, stored
 
 # DuckDB spelling of the amount rule, shared by the reference SQL below.
 AMOUNT_SQL = (
@@ -665,11 +665,15 @@ FROM order_feed
 """
 
 
-def labels_by_python(spark: SparkSession, base: str) -> DataFrame:
-    """How often the amount label of the Python rule and that of the built-in rule occur together."""
+def labels_by_python(spark: SparkSession, base: str, null_safe: bool = True) -> DataFrame:
+    """How often the amount label of the Python rule and that of the built-in rule occur together.
+
+    Without ``null_safe`` the plain Python rule is used, which stops at the first missing amount.
+    """
+    label = amount_category_safe_udf if null_safe else amount_category_udf
     amount = parse_amount("amount")
     labels = _feed(spark, base, "amount").select(
-        amount_category_safe_udf(amount).alias("python_label"),
+        label(amount).alias("python_label"),
         F.when(amount >= 150, "high").otherwise("low").alias("builtin_label"),
     )
     rows = labels.groupBy("python_label", "builtin_label").agg(F.count(F.lit(1)).alias("order_rows"))
@@ -723,26 +727,40 @@ FROM o FULL JOIN a ON o.customer_id = a.customer_id
 """
 
 
-# Account keys (8 bytes each) that every task may get a copy of.
+# Account keys (8 bytes each) that every task may get a copy of at a time.
 COPIED_ACCOUNTS = 5_000_000
 
 
+def newest_accounts(accounts: DataFrame) -> DataFrame:
+    """The newest row of each customer, without copies; more than one if different rows are equally new."""
+    newness = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc("updated_at")))
+    return accounts.where("customer_id is not null").distinct().withColumn("_rank", newness).where("_rank = 1").drop("_rank")
+
+
+def join_copied(rows: DataFrame, keys: DataFrame, key: str, how: str, most: int) -> DataFrame:
+    """Join rows to keys that are copied to every task, at most about ``most`` at a time.
+
+    Both sides are cut by the same hash, so each row meets the one slice that can hold its key.
+    """
+    slices = max(1, -(-keys.count() // most))
+    cut = lambda df, i: df.where(F.pmod(F.hash(key), F.lit(slices)) == i)
+    return reduce(DataFrame.union, [cut(rows, i).join(F.broadcast(cut(keys, i)), key, how) for i in range(slices)])
+
+
 def account_join_ways(spark: SparkSession, base: str) -> DataFrame:
     """Rows and amount of orders joined to accounts, with accounts copied to every task and with both sides shuffled.
 
-    Each account key occurs once (checked), so no join can double an order.
-    More than ``COPIED_ACCOUNTS`` accounts are too many to copy; Spark then
-    chooses how to join, and the answer is the same.
+    Raises if a customer has two different newest rows, as that would double
+    their orders.  The accounts' keys are stored first, so that the shuffled join
+    can split a customer who has a large share of all orders.
     """
     feed = with_amount(_feed(spark, base, "customer_id", "amount")).select("customer_id", "amount_value")
-    accounts = read_table(spark, base, "accounts", "customer_id").where("customer_id is not null").distinct()
-    if not repeated_keys(accounts, ["customer_id"]).isEmpty():
-        raise KeyRepeatsError("accounts repeat a customer_id")
-    copied = F.broadcast(accounts) if accounts.count() <= COPIED_ACCOUNTS else accounts
+    accounts = stored(newest_accounts(read_table(spark, base, "accounts")).select("customer_id"), "account-keys")
     ways = []
-    for way, side in (("copied", copied), ("uncopied", accounts.hint("merge"))):
-        for how in ("inner", "left"):
-            total = feed.join(side, "customer_id", how).agg(
+    for how in ("inner", "left"):
+        shuffled = guarded_join(feed, accounts.hint("merge"), ["customer_id"], how)
+        for way, joined in (("copied", join_copied(feed, accounts, "customer_id", how, COPIED_ACCOUNTS)), ("uncopied", shuffled)):
+            total = joined.agg(
                 F.count(F.lit(1)).alias("joined_rows"),
                 zero_if_null(F.sum("amount_value")).cast("decimal(18,2)").alias("amount_total"),
             )

@@ -19,7 +19,7 @@ from ledgerlake.plans.order_feed import ORDERS_CSV_HEADER, current_order_lines
 from ledgerlake.session import new_work_dir, shared_root
 from ledgerlake.sources.marks import read_mark
 from ledgerlake.sources.sinks import write_clustered, write_compacted, write_lines
-from ledgerlake.tables import read_table
+from ledgerlake.tables import read_table, stored
 
 
 def csv_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -198,10 +198,11 @@ def classify_sales(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct feed rows tagged ``invalid``, ``unmatched`` or ``matched``.
 
     Account keys are reduced to distinct values before the join, so a key that
-    repeats in accounts cannot multiply order rows.
+    repeats in accounts cannot multiply order rows.  They are stored first, so
+    that a customer with a large share of all rows can be split in the join.
     """
     rows = with_amount(feed.distinct()).withColumn("order_day", parse_order_date("order_date"))
-    known = accounts.select(F.col("customer_id").alias("_acct")).where(F.col("_acct").isNotNull()).distinct()
+    known = stored(accounts.select(F.col("customer_id").alias("_acct")).where(F.col("_acct").isNotNull()).distinct(), "account-keys")
     joined = rows.join(known, rows["customer_id"] == known["_acct"], "left")
     klass = (
         F.when(F.col("amount_value").isNull() | F.col("order_day").isNull(), "invalid")

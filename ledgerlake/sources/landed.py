@@ -174,8 +174,8 @@ def file_manifest(lines: DataFrame, prefix: str = "") -> DataFrame:
     sum, modulo 2^64, of a 64-bit hash of every (line number, line) pair; it
     changes when any line changes, moves or goes missing, and, being a sum,
     is aggregated partially on every task, so one very large object never
-    lands whole in one task.  Comparing the manifests of two stores
-    (``manifest_differences``) verifies a copy.
+    lands whole in one task.  Equal manifests of two stores show that a copy
+    is complete.
     """
     under = lines.where(F.col("file_name").startswith(prefix)) if prefix else lines
     h = F.xxhash64(F.col("line_no").cast("bigint"), F.col("line")).cast("decimal(20,0)")
@@ -185,13 +185,3 @@ def file_manifest(lines: DataFrame, prefix: str = "") -> DataFrame:
         F.sum(F.octet_length("line") + 1).alias("size_bytes"),
         F.lower(F.hex(F.pmod(F.sum(h), two64).cast("decimal(20,0)").cast("string"))).alias("checksum_hex_digits"),
     ).select("object_key", "lines", "size_bytes", F.col("checksum_hex_digits").alias("checksum"))
-
-
-def manifest_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Objects missing on either side or differing in size or checksum."""
-    s = source.select("object_key", F.col("size_bytes").alias("source_size"), F.col("checksum").alias("source_checksum"))
-    c = copy.select("object_key", F.col("size_bytes").alias("copy_size"), F.col("checksum").alias("copy_checksum"))
-    both = s.join(c, "object_key", "full")
-    return both.where(
-        ~F.col("source_size").eqNullSafe(F.col("copy_size")) | ~F.col("source_checksum").eqNullSafe(F.col("copy_checksum"))
-    )

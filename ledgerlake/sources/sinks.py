@@ -36,6 +36,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
+def write_report(df: DataFrame, path: str, files: int = 1, mode: str = "error") -> str:
+    """Write a small result as a few files, by joining its partitions without another shuffle."""
+    df.coalesce(files).write.mode(mode).parquet(path)
+    return path
+
+
 def write_compacted(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> str:
     """One folder per value of ``partition_col`` holding exactly one file.
 
