@@ -8,14 +8,15 @@ range-partitioned neighbour join of ``ledgerlake.operators.ranking``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import normalize_status
+from ledgerlake.operators.dedup import latest
 from ledgerlake.operators.ranking import with_neighbours, with_positions
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sinks import write_parquet
-from ledgerlake.tables import read_table
+from ledgerlake.tables import read_table, stored
 
 # Process stages of an order, in the order an order moves through them.
 ORDER_STAGES = (
@@ -198,3 +199,37 @@ SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_i
        update_count
 FROM i
 """
+
+
+def backlog_daily(spark: SparkSession, base: str) -> DataFrame:
+    """How many orders stood in each status at the end of each day that had updates.
+
+    An order's last update of a day moves it from one status to another.  These
+    moves are counted per day and status and added up along the days, so no
+    order is repeated for the days on which nothing happened to it.
+    """
+    updates = read_table(spark, base, "order_updates", "update_id", "order_id", "status", "updated_at")
+    known = updates.where("status IS NOT NULL AND updated_at IS NOT NULL").withColumn("status", normalize_status("status"))
+    daily = latest(known.withColumn("day", F.to_date("updated_at")), ["order_id", "day"], ["updated_at", "update_id"])
+    before = F.lag("status").over(Window.partitionBy("order_id").orderBy("day"))
+    to, of = F.struct("status", F.lit(1).alias("n")), F.struct(F.col("before").alias("status"), F.lit(-1).alias("n"))
+    moves = daily.withColumn("before", before).select("day", F.explode(F.array(to, of)).alias("move"))
+    # From here on there is one row per day and status at most.
+    changes = stored(moves.where("move.status IS NOT NULL").groupBy("day", "move.status").agg(F.sum("move.n").alias("n")), "status-moves")
+    along = Window.partitionBy("status").orderBy("day")
+    last = changes.agg(F.max("day")).scalar()
+    standing = changes.select(
+        "status", "day", F.sum("n").over(along).alias("orders"), F.coalesce(F.date_sub(F.lead("day").over(along), 1), last).alias("until")
+    )
+    each = standing.where("orders > 0").select(F.explode(F.sequence("day", "until")).alias("day"), "status", "orders")
+    return each.join(changes.select("day").distinct(), "day", "left_semi").select(F.col("day").alias("snapshot_day"), "status", "orders")
+
+
+BACKLOG_DAILY_SQL = """
+WITH u AS (SELECT update_id, order_id, lower(trim(status, ' ')) AS status, updated_at, CAST(updated_at AS DATE) AS day
+           FROM order_updates WHERE status IS NOT NULL AND updated_at IS NOT NULL),
+s AS (SELECT status, updated_at, day, lead(day) OVER (PARTITION BY order_id ORDER BY updated_at, update_id) AS until FROM u),
+d AS (SELECT DISTINCT day AS snapshot_day FROM u)
+SELECT snapshot_day, status, count(*) AS orders
+FROM d JOIN s ON day <= snapshot_day AND (until IS NULL OR until > snapshot_day) GROUP BY ALL
+"""

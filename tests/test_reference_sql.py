@@ -8,7 +8,18 @@ import os
 
 import pytest
 
-from ledgerlake.plans import checks, invoices, landing, loads, order_feed, order_files, order_status, weather
+from ledgerlake.plans import (
+    account_history,
+    checks,
+    invoices,
+    landing,
+    loads,
+    order_feed,
+    order_files,
+    order_rejects,
+    order_status,
+    weather,
+)
 from tests.compare import assert_same
 
 JOBS = {
@@ -83,6 +94,9 @@ JOBS = {
     "order_status_transitions": (order_status.order_status_transitions, order_status.ORDER_STATUS_TRANSITIONS_SQL),
     "order_stage_counts": (order_status.order_stage_counts, order_status.ORDER_STAGE_COUNTS_SQL),
     "order_status_history": (order_status.order_status_history, order_status.ORDER_STATUS_HISTORY_SQL),
+    "order_backlog_daily": (order_status.backlog_daily, order_status.BACKLOG_DAILY_SQL),
+    "order_rejects_reload": (order_rejects.order_rejects_reload, order_rejects.ORDER_REJECTS_RELOAD_SQL),
+    "invoices_account_at_sale": (account_history.invoices_account_at_sale, account_history.INVOICES_ACCOUNT_AT_SALE_SQL),
     "products_together": (invoices.products_together, invoices.PRODUCTS_TOGETHER_SQL),
     "sales_star": (invoices.sales_star, invoices.SALES_STAR_SQL),
     "layout_lookups": (order_files.layout_lookups, order_files.LAYOUT_LOOKUPS_SQL),
