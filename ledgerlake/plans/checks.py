@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import parse_amount
+from ledgerlake.functions import landing_day, parse_amount
 from ledgerlake.operators.joins import references_missing, repeated_keys
 from ledgerlake.operators.quality import (
     accepted_values,
@@ -13,7 +13,7 @@ from ledgerlake.operators.quality import (
     schema_contract,
     unique_violations,
 )
-from ledgerlake.tables import read_table
+from ledgerlake.tables import read_table, stored
 
 # Order statuses a clean feed may carry, exactly as written.
 ORDER_STATUSES = ("placed", "paid", "shipped", "delivered", "cancelled", "returned")
@@ -163,3 +163,47 @@ GROUP BY customer_id HAVING count(*) > 1
 def feed_schema_contract(spark: SparkSession, base: str) -> DataFrame:
     """The feed's columns and types against the agreed layout, with its row count."""
     return schema_contract(read_table(spark, base, "order_feed"), ORDER_FEED_SCHEMA)
+
+
+def landing_day_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Files, rows and rejected rows of every day from the first landing to the last, with an alert on unusual ones.
+
+    A day is compared with the mean of the seven days before it: less than half
+    of their rows is ``low``, more than twice ``high``, and none ``missing``.
+    """
+    feed = read_table(spark, base, "order_feed", "source_file", "amount")
+    files = feed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(parse_amount("amount").isNull()).alias("rejected")
+    )
+    # From here on there is one row per day.
+    landed = stored(
+        files.groupBy(landing_day("source_file").alias("landing_day")).agg(
+            F.count(F.lit(1)).alias("file_count"), F.sum("rows").alias("row_count"), F.sum("rejected").alias("rejected_rows")
+        ),
+        "landing-days",
+    )
+    span = landed.agg(F.min("landing_day").alias("first"), F.max("landing_day").alias("last")).where("first IS NOT NULL")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("file_count", "row_count", "rejected_rows")]
+    days = span.select(F.explode(F.sequence("first", "last")).alias("landing_day")).join(landed, "landing_day", "left")
+    usual = F.avg("row_count").over(Window.orderBy("landing_day").rowsBetween(-7, -1))
+    alert = (
+        F.when(F.col("row_count") == 0, "missing")
+        .when(F.col("row_count") < F.col("usual_rows") / 2, "low")
+        .when(F.col("row_count") > F.col("usual_rows") * 2, "high")
+    )
+    return days.select("landing_day", *counts).withColumn("usual_rows", usual).withColumn("alert", alert)
+
+
+LANDING_DAY_ALERTS_SQL = """
+WITH f AS (
+  SELECT CAST(regexp_extract(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS d, source_file,
+         regexp_full_match(trim(amount, ' '), '-?[0-9]+(\\.[0-9]{1,2})?') AS ok FROM order_feed),
+c AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM f),
+g AS (
+  SELECT c.d AS landing_day, count(DISTINCT source_file) AS file_count, count(source_file) AS row_count,
+         count(source_file) FILTER (WHERE ok IS NOT TRUE) AS rejected_rows
+  FROM c LEFT JOIN f ON f.d = c.d GROUP BY c.d),
+w AS (SELECT *, avg(row_count) OVER (ORDER BY landing_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows FROM g)
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows / 2 THEN 'low'
+               WHEN row_count > usual_rows * 2 THEN 'high' END AS alert FROM w
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import normalize_status
+from ledgerlake.functions import month_start, normalize_status
 from ledgerlake.operators.dedup import latest
 from ledgerlake.operators.ranking import with_neighbours, with_positions
 from ledgerlake.session import new_work_dir
@@ -233,3 +233,50 @@ d AS (SELECT DISTINCT day AS snapshot_day FROM u)
 SELECT snapshot_day, status, count(*) AS orders
 FROM d JOIN s ON day <= snapshot_day AND (until IS NULL OR until > snapshot_day) GROUP BY ALL
 """
+
+
+def delivery_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per month in which orders were placed: how many, how many of them were delivered, and how long that took.
+
+    Median and 90th percentile are times that occurred.  They are found by their
+    position among all delivered orders sorted by month and time, so no month's
+    orders are gathered in one task.
+    """
+    known = _updates(spark, base, "order_id", "status", "updated_at").where("updated_at IS NOT NULL")
+    known = known.withColumn("status", normalize_status("status"))
+    placed = known.where("status = 'placed'").groupBy("order_id").agg(F.min("updated_at").alias("placed_at"))
+    placed = stored(placed.withColumn("placed_month", month_start("placed_at")), "placed-orders")
+    delivered = (
+        placed.join(known.where("status = 'delivered'").select("order_id", "updated_at"), "order_id")
+        .where("updated_at >= placed_at")
+        .groupBy("order_id", "placed_month", "placed_at")
+        .agg(F.min("updated_at").alias("delivered_at"))
+        .select("order_id", "placed_month", F.expr("timestampdiff(MICROSECOND, placed_at, delivered_at)").alias("taken"))
+    )
+    in_order = with_positions(delivered, ["placed_month", "taken", "order_id"])
+    months = in_order.groupBy("placed_month").agg(F.count("*").alias("delivered_orders"), F.min("position").alias("first"))
+    # The smallest time that at least so many percent of the month's orders don't exceed.
+    at = lambda percent: F.col("first") + F.floor((F.col("delivered_orders") * percent + 99) / 100) - 1
+    hours = lambda percent: F.max(F.when(F.col("position") == at(percent), F.col("taken") / 3.6e9))
+    times = in_order.join(months, "placed_month").groupBy("placed_month", "delivered_orders").agg(
+        hours(50).alias("median_hours"), hours(90).alias("p90_hours")
+    )
+    return (
+        placed.groupBy("placed_month")
+        .agg(F.count("*").alias("placed_orders"))
+        .join(times, "placed_month", "left")
+        .select("placed_month", "placed_orders", F.coalesce("delivered_orders", F.lit(0)).alias("delivered_orders"), "median_hours", "p90_hours")
+    )
+
+
+DELIVERY_TIMES_SQL = """
+WITH u AS (SELECT order_id, lower(trim(status, ' ')) AS status, updated_at FROM order_updates WHERE updated_at IS NOT NULL),
+p AS (SELECT order_id, min(updated_at) AS placed_at FROM u WHERE status = 'placed' GROUP BY order_id),
+d AS (
+  SELECT order_id, placed_at, min(updated_at) FILTER (WHERE status = 'delivered' AND updated_at >= placed_at) AS delivered_at
+  FROM p JOIN u USING (order_id) GROUP BY ALL),
+h AS (SELECT CAST(date_trunc('month', placed_at) AS DATE) AS placed_month, (epoch_us(delivered_at) - epoch_us(placed_at)) / 3.6e9 AS hours FROM d)
+SELECT placed_month, count(*) AS placed_orders, count(hours) AS delivered_orders,
+       quantile_disc(hours, 0.5) AS median_hours, quantile_disc(hours, 0.9) AS p90_hours
+FROM h GROUP BY placed_month
+"""

@@ -95,6 +95,8 @@ JOBS = {
     "order_stage_counts": (order_status.order_stage_counts, order_status.ORDER_STAGE_COUNTS_SQL),
     "order_status_history": (order_status.order_status_history, order_status.ORDER_STATUS_HISTORY_SQL),
     "order_backlog_daily": (order_status.backlog_daily, order_status.BACKLOG_DAILY_SQL),
+    "order_delivery_times": (order_status.delivery_times, order_status.DELIVERY_TIMES_SQL),
+    "landing_day_alerts": (checks.landing_day_alerts, checks.LANDING_DAY_ALERTS_SQL),
     "order_rejects_reload": (order_rejects.order_rejects_reload, order_rejects.ORDER_REJECTS_RELOAD_SQL),
     "invoices_account_at_sale": (account_history.invoices_account_at_sale, account_history.INVOICES_ACCOUNT_AT_SALE_SQL),
     "products_together": (invoices.products_together, invoices.PRODUCTS_TOGETHER_SQL),
