@@ -11,6 +11,7 @@ import pytest
 from ledgerlake.plans import (
     account_history,
     checks,
+    identities,
     invoices,
     landing,
     loads,
@@ -99,6 +100,7 @@ JOBS = {
     "landing_day_alerts": (checks.landing_day_alerts, checks.LANDING_DAY_ALERTS_SQL),
     "order_rejects_reload": (order_rejects.order_rejects_reload, order_rejects.ORDER_REJECTS_RELOAD_SQL),
     "invoices_account_at_sale": (account_history.invoices_account_at_sale, account_history.INVOICES_ACCOUNT_AT_SALE_SQL),
+    "customer_identity_groups": (identities.identity_groups, identities.IDENTITY_GROUPS_SQL),
     "products_together": (invoices.products_together, invoices.PRODUCTS_TOGETHER_SQL),
     "sales_star": (invoices.sales_star, invoices.SALES_STAR_SQL),
     "layout_lookups": (order_files.layout_lookups, order_files.LAYOUT_LOOKUPS_SQL),
