@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,32 @@ from ledgerlake.operators.ranking import with_positions
 from ledgerlake.tables import read_table
 
 
+def _last_buckets(before: np.ndarray, padding: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For every last cell: the least padding with one bucket more, and the first cell of that bucket.
+
+    ``before`` is the least padding of the cells in front of each cell.  The
+    first cell never moves back as the last one moves on.  So the middle cell
+    is solved first and bounds the search of those on either side, and so on:
+    each halving looks at every cell about once.
+    """
+    n = len(before)
+    begin, least = np.zeros(n, np.int64), np.empty(n)
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        ends = np.arange(step - 1, n, 2 * step)
+        low = np.where(ends >= step, begin[ends - step], 0)
+        high = np.where(ends + step < n, np.minimum(begin[np.minimum(ends + step, n - 1)], ends), ends)
+        widths = high - low + 1
+        starts = np.cumsum(widths) - widths
+        tried = np.arange(widths.sum()) + np.repeat(low - starts, widths)
+        totals = before[tried] + padding(tried, np.repeat(ends, widths))
+        least[ends] = np.minimum.reduceat(totals, starts)
+        best = np.flatnonzero(totals == np.repeat(least[ends], widths))
+        begin[ends] = tried[best[np.searchsorted(best, starts)]]
+        step //= 2
+    return least, begin
+
+
 def bucket_edges(longest: np.ndarray, rows: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
     """Split a histogram into at most ``buckets`` ranges of cells so that padding is least.
 
@@ -21,15 +49,15 @@ def bucket_edges(longest: np.ndarray, rows: np.ndarray, tokens: np.ndarray, buck
     """
     n = len(longest)
     rows_before, tokens_before = np.append(0, np.cumsum(rows, dtype=float)), np.append(0, np.cumsum(tokens, dtype=float))
-    padding = longest[None, :] * (rows_before[1:] - rows_before[:-1, None]) - (tokens_before[1:] - tokens_before[:-1, None])
-    padding[np.tril_indices(n, -1)] = np.inf
-    least, choices = padding[0], []
+
+    def padding(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return longest[last] * (rows_before[last + 1] - rows_before[first]) - (tokens_before[last + 1] - tokens_before[first])
+
+    least, choices = padding(np.zeros(n, np.int64), np.arange(n)), []
     for _ in range(min(buckets, n) - 1):
-        totals = np.append(np.inf, least[:-1])[:, None] + padding
-        begin = totals.argmin(axis=0)
-        better = totals.min(axis=0) < least
-        choices.append(np.where(better, begin, -1))
-        least = np.where(better, totals.min(axis=0), least)
+        totals, begin = _last_buckets(np.append(np.inf, least[:-1]), padding)
+        choices.append(np.where(totals < least, begin, -1))
+        least = np.minimum(totals, least)
     edges, end = [], n - 1
     for choice in reversed(choices):
         if choice[end] > 0:
@@ -49,10 +77,10 @@ def token_batches(
     row longer than the budget is a batch by itself.  ``batch`` numbers all
     batches without gaps and ``slot`` the rows in a batch, both from 0.
 
-    Edges may fall after any length up to 256, and beyond that after steps of
-    about 2 %, so the histogram has a thousand cells at most whatever the
-    lengths are.  A null length counts as 0.  Null keys and repeated rows are
-    placed like others, and columns with the added names are replaced.
+    Edges may fall after any length.  The driver gets the number of rows of each
+    different length, which is never more numbers than the longest text has
+    tokens.  A null length counts as 0.  Null keys and repeated rows are placed
+    like others, and columns with the added names are replaced.
     """
     added = ("bucket", "padded_length", "batch", "slot")
     size = F.coalesce(F.col(length), F.lit(0)).cast("long")
@@ -60,25 +88,27 @@ def token_batches(
         rows.select(
             F.struct(F.lit(0).alias("_"), *[c for c in rows.columns if c not in added]).alias("row"),
             size.alias("size"),
-            F.when(size <= 256, size).otherwise(256 + F.ceil(32 * F.log2(size / 256))).alias("cell"),
             F.xxhash64(F.lit(seed), key).alias("shuffled"),
             F.xxhash64(*rows.columns).alias("rest"),
+            F.monotonically_increasing_id().alias("copy"),
         ),
         "lengths",
     )
-    histogram = packed.groupBy("cell").agg(F.max("size"), F.count("*"), F.sum("size")).orderBy("cell").collect()
+    histogram = packed.groupBy("size").agg(F.count("*").alias("rows")).toArrow().sort_by("size")
+    lengths, counts = (histogram[c].to_numpy() for c in ("size", "rows"))
+    edges = bucket_edges(lengths, counts, lengths * counts, buckets) if len(lengths) else []
     table, first_row, first_batch, begin = [], 0, 0, 0
-    if histogram:
-        cells, longest, counts, tokens = np.array(histogram, dtype=np.int64).T
-        for bucket, edge in enumerate(bucket_edges(longest, counts, tokens, buckets)):
-            padded, held = int(longest[edge]), int(counts[begin : edge + 1].sum())
-            per_batch = max(1, token_budget // max(1, padded))
-            table += [(int(c), bucket, padded, per_batch, first_row, first_batch) for c in cells[begin : edge + 1]]
-            first_row, first_batch, begin = first_row + held, first_batch - held // -per_batch, edge + 1
+    for bucket, edge in enumerate(edges):
+        padded, held = int(lengths[edge]), int(counts[begin : edge + 1].sum())
+        per_batch = max(1, token_budget // max(1, padded))
+        table.append((bucket, padded, per_batch, first_row, first_batch))
+        first_row, first_batch, begin = first_row + held, first_batch - held // -per_batch, edge + 1
     plan = rows.sparkSession.createDataFrame(
-        table, "cell long, bucket int, padded_length long, per_batch long, first_row long, first_batch long"
+        table, "bucket int, padded_length long, per_batch long, first_row long, first_batch long"
     )
-    placed = with_positions(packed.join(plan, "cell"), ["bucket", "shuffled", "rest"], "place")
+    shorter = F.filter(F.lit([row[1] for row in table]).cast("array<bigint>"), lambda padded: padded < F.col("size"))
+    bucketed = packed.withColumn("bucket", F.size(shorter)).join(F.broadcast(plan), "bucket")
+    placed = with_positions(bucketed, ["bucket", "shuffled", "rest", "copy"], "place")
     place = F.col("place") - 1 - F.col("first_row")
     return placed.select(
         *[F.col(f"row.`{c}`") for c in rows.columns if c not in added],

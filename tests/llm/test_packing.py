@@ -46,5 +46,34 @@ def test_batches_keep_the_budget(table):
         assert len(batch) == 1 or len(batch) * batch[0].padded_length <= 4000 or not batch[0].padded_length
 
 
+def test_padding_is_the_least_of_all(table):
+    """Against a plain search over every place where a bucket may end, with lengths up to 50,000."""
+    rng = random.Random(8)
+    lengths = [rng.choice([rng.randint(0, 300), rng.randint(300, 3000), 50_000 - i % 7]) for i in range(150)]
+    out = token_batches(table([(n,) for n in lengths], "n long"), "n", "n", buckets=4).collect()
+    ordered = sorted(lengths)
+    least = {0: 0}
+    for _ in range(4):
+        least = {
+            end: min(cost + ordered[end - 1] * (end - begin) - sum(ordered[begin:end]) for begin, cost in least.items() if begin < end)
+            for end in range(1, len(ordered) + 1)
+        } | {0: 0}
+    assert sum(r.padded_length - r.n for r in out) == least[len(ordered)]
+
+
+def test_wide_histograms_are_split_as_by_all_pairs():
+    rng = np.random.default_rng(4)
+    for n in (2, 3, 16, 17, 100, 257):
+        longest, rows = np.sort(rng.choice(5000, n, replace=False)), rng.integers(1, 50, n)
+        before, tokens = np.append(0, np.cumsum(rows)), np.append(0, np.cumsum(rows * longest))
+        cost = longest[None, :] * (before[1:] - before[:-1, None]) - (tokens[1:] - tokens[:-1, None]).astype(float)
+        cost[np.tril_indices(n, -1)] = np.inf
+        least = cost[0]
+        for _ in range(5):
+            least = np.minimum(least, (np.append(np.inf, least[:-1])[:, None] + cost).min(axis=0))
+        edges = bucket_edges(longest, rows, rows * longest, 6)
+        assert least[-1] == sum(cost[a, b] for a, b in zip([0, *[e + 1 for e in edges]], edges))
+
+
 def test_no_rows(table):
     assert token_batches(table([], "doc_id long, tokens long"), "doc_id", "tokens").collect() == []
