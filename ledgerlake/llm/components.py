@@ -11,7 +11,7 @@ from ledgerlake.llm.tables import saved
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour."""
     around = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = around.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = saved(around.groupBy("u").agg(F.min("v").alias("m")), "smallest")
     return (
         around.join(smallest, "u")
         .where("v > u")
@@ -22,7 +22,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = saved(edges.groupBy("u").agg(F.min("v").alias("m")), "smallest")
     moved = edges.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(smallest.select("u", F.col("m").alias("v"))).distinct()
 
@@ -32,8 +32,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Alternates the large-star and small-star steps until the edges stop
     changing; they then join each node to the smallest of its component.  No
-    step needs a node's neighbours in one place: each is a grouped minimum and
-    a join, so a node with very many neighbours is spread like any other.
+    step needs a node's neighbours in one place: each is a grouped minimum, which
+    is written, and a join with it, in which adaptive execution may split a node
+    with very many neighbours.
     Edges with a null end and edges from a node to itself join nothing and
     are left out; repeated edges count once.  Nodes may be of any type that
     has an order.
@@ -50,4 +51,4 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                 edges.select("v", "v").distinct()
             )
         before = state
-        edges = saved(_small_star(_large_star(edges)), "edges")
+        edges = saved(_small_star(saved(_large_star(edges), "edges")), "edges")

@@ -31,7 +31,7 @@ def _numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.posexplode(F.array_append(F.split(text_col, "\n"), F.lit(None).cast("string"))).alias("line", "words"),
     )
     lines = saved(
-        lines.select("id", "text_key", "line", F.when(F.col("words").isNotNull(), F.xxhash64("words")).alias("rank"), F.length("words").alias("chars")),
+        lines.select("id", "text_key", "line", F.unhex(F.md5("words")).alias("rank"), F.length("words").alias("chars")),
         "lines",
     )
     ordered = (
@@ -45,8 +45,10 @@ def _numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _ranked_runs(lines: DataFrame) -> list[DataFrame]:
     """For each k, the repeated runs of 2^k lines: start ``p``, ``rank``, earliest start ``first``, ``chars``."""
-    repeated = lines.groupBy("rank").agg(F.min("p").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    levels = [saved(lines.select("p", "rank", "chars").join(repeated, "rank"), "runs")]
+    # Written first, so that a line of very many documents can be split in the join.
+    repeated = saved(lines.groupBy("rank").agg(F.min("p").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-lines")
+    single = lines.select("p", "rank", "chars").join(repeated, "rank")
+    levels = [saved(single.select("p", F.col("first").alias("rank"), "first", "chars"), "runs")]
     while not levels[-1].isEmpty():
         runs = levels[-1]
         second = runs.select((F.col("p") - 2 ** (len(levels) - 1)).alias("p"), F.col("rank").alias("tail"), F.col("chars").alias("more"))
@@ -81,10 +83,9 @@ def _longest_earlier_runs(levels: list[DataFrame]) -> DataFrame:
             found = saved(entering, "earlier-runs")
             continue
         members = found.select("size", "first", "p").union(found.select("size", "first", F.col("first").alias("p")).distinct())
-        following = members.withColumn("next", F.col("p") + F.col("size")).join(
-            step.select(F.col("p").alias("next"), F.col("rank").alias("tail"), F.col("chars").alias("more")), "next"
-        )
-        starts = following.groupBy("size", "first", "tail").agg(F.min("p").alias("start"))
+        tails = step.select(F.col("p").alias("next"), F.col("rank").alias("tail"), F.col("chars").alias("more"))
+        following = saved(members.withColumn("next", F.col("p") + F.col("size")).join(tails, "next"), "following")
+        starts = saved(following.groupBy("size", "first", "tail").agg(F.min("p").alias("start")), "starts")
         longer = following.join(starts, ["size", "first", "tail"]).where("start < p").select("p", "start", "more")
         grown = found.join(longer, "p", "left").select(
             "p",

@@ -85,16 +85,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     """The pairs (a, b) whose signatures are near and whose whole sets reach the similarity.
 
     The share of equal signature bytes strays from the true similarity by
-    about 0.03, so asking for 0.15 less loses no link.
+    about 0.03, so asking for 0.15 less loses no link.  Only the pairs that are
+    left then fetch their sets.
     """
-    side = lambda name: sets.select(*[F.col(c).alias(c if c == "id" else f"{name}_{c}") for c in sets.columns]).withColumnRenamed("id", name)
+    side = lambda name, column: sets.select(F.col("id").alias(name), F.col(column).alias(f"{name}_{column}"))
     equal = F.expr("size(filter(zip_with(a_signature, b_signature, (x, y) -> x = y), same -> same))")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - F.col("shared")
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
+    near = (
+        pairs.join(side("a", "signature"), "a")
+        .join(side("b", "signature"), "b")
         .where(equal >= (similarity - 0.15) * F.size("a_signature"))
+        .select("a", "b")
+    )
+    return (
+        near.join(side("a", "shingles"), "a")
+        .join(side("b", "shingles"), "b")
         .withColumn("shared", shared)
         .where(F.col("shared") * 100 >= union * round(100 * similarity))
         .select("a", "b")
@@ -112,7 +118,7 @@ def _across(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     large group isn't compared with itself.
     """
     words = members.join(sets, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
-    spread = words.groupBy("s").agg(F.count("*").alias("texts"))
+    spread = saved(words.groupBy("s").agg(F.count("*").alias("texts")), "shingle-counts")
     place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "s"))
     needed = F.ceil(F.col("n") * similarity)
     needed_of_smaller = F.ceil(F.col("n") * (2 * similarity / (1 + similarity)) - 1e-6)
@@ -125,11 +131,12 @@ def _across(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         "prefixes",
     )
     groups = prefixes.groupBy("s", "component").agg(F.count("*").alias("members"))
-    largest = (
+    largest = saved(
         groups.groupBy("s")
         .agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .drop("groups")
+        .drop("groups"),
+        "largest-groups",
     )
     shared = prefixes.join(largest, "s")
     x = shared.where("component != largest").alias("x")
@@ -182,7 +189,8 @@ def near_duplicate_groups(
     sketches = saved(_sketches(rows_in, width, bands, rows), "sketches")
     with_words = sketches.where("n > 0 and id is not null")
 
-    classes = with_words.groupBy("n", "digest").agg(F.min("id").alias("first"))
+    # Grouped tables are written before rows are joined to them, so that a hot key can be split.
+    classes = saved(with_words.groupBy("n", "digest").agg(F.min("id").alias("first")), "classes")
     copies = saved(
         with_words.select("id", "n", "digest").join(classes, ["n", "digest"]).select(F.col("first").alias("a"), F.col("id").alias("b")),
         "copies",
@@ -190,7 +198,7 @@ def near_duplicate_groups(
     firsts = copies.select(F.col("a").alias("id")).where("a = b").distinct()
     keyed = with_words.select("id", F.explode("keys").alias("key")).join(firsts, "id", "left_semi")
     full = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    buckets = saved(keyed.join(full.drop("last"), "key"), "buckets")
+    buckets = saved(keyed.join(saved(full.drop("last"), "leaders"), "key"), "buckets")
 
     signatures = with_words.select("id", "signature").join(buckets.select("id").distinct(), "id", "left_semi")
     sets = saved(_with_sets(rows_in.join(signatures, "id"), width), "sets")
@@ -199,7 +207,8 @@ def near_duplicate_groups(
 
     found = connected_components(links).withColumnRenamed("node", "id")
     placed = buckets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = saved(ends.where("low < high").select("key"), "mixed-buckets")
     open_members = saved(placed.join(mixed, "key", "left_semi").select("id", "component").distinct(), "open-members")
     more = _confirmed(_across(open_members, sets, similarity), sets, similarity)
 

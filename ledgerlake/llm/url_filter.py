@@ -22,6 +22,9 @@ DEFAULT_RULES = (
     ("com", "/de/", "block"),
 )
 
+#: So many rules at most are copied to every task; more are joined by host.
+COPIED_RULES = 100_000
+
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -111,6 +114,8 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     named = rules.select(
         F.col("host").alias("above"), F.col("path").alias("prefix"), F.col("verdict"), F.concat("host", "path").alias("rule")
     )
+    if rules.count() <= COPIED_RULES:
+        named = F.broadcast(named)
     return (
         urls.distinct()
         .select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -140,7 +145,7 @@ def judged_pages(pages: DataFrame, links: DataFrame, rules: DataFrame, id_col: s
     own = pages.select(F.col(url_col).alias("url")).where("url is not null")
     ruled = saved(matching_rules(own.union(groups.select("url")), rules), "ruled")
     # The least verdict: "allow" comes before "block".
-    inherited = groups.join(ruled, "url").groupBy("component").agg(F.min("verdict").alias("inherited"))
+    inherited = saved(groups.join(ruled, "url").groupBy("component").agg(F.min("verdict").alias("inherited")), "inherited")
     by_alias = groups.join(inherited, "component").select("url", "inherited")
     return (
         pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
