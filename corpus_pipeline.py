@@ -22,17 +22,15 @@ from ledgerlake.tables import read_table
 #: Languages that share an alphabet have about 0.2 in common.
 LEAST_LANGUAGE_SHARE = 0.35
 
-#: Texts with fewer n-grams are too short for that, and need only the share below.
-FEWEST_NGRAMS = 80
-LEAST_SHARE_IF_SHORT = 0.1
+#: By chance, a text of n n-grams may fall short of that by this number over the root of n.
+CHANCE = 2.2
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the labelled documents teach."""
     judged = with_language(docs, learn_languages(docs))
     ngrams = F.octet_length(F.regexp_replace("text", r"\PL+", " "))
-    short = (F.col("score") >= LEAST_SHARE_IF_SHORT) & (ngrams < FEWEST_NGRAMS)
-    known = (F.col("score") >= LEAST_LANGUAGE_SHARE) | short
+    known = F.col("score") + CHANCE / F.sqrt(F.greatest(ngrams, F.lit(1))) >= LEAST_LANGUAGE_SHARE
     return judged.where((F.col("lang_pred") != "und") & known).select(docs.columns)
 
 
@@ -52,7 +50,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
     named = docs.withColumn("key", F.coalesce("doc_id", made))
     others = near_duplicate_groups(named, "key").where("not kept").select(F.col("doc_id").alias("key")).distinct()
-    return named.join(others, "key", "left_anti").dropDuplicates(["key", "text"]).select(docs.columns)
+    return named.join(others, "key", "left_anti").withColumn("digest", F.md5("text")).dropDuplicates(["key", "digest"]).select(docs.columns)
 
 
 def in_training_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
