@@ -9,7 +9,8 @@ texts at once, leads every token to the last one of its group.
 Which ids of one vocabulary stand for which of the other shows in how many
 texts link them.  These counts are taken over all texts, but texts are encoded
 only once and their links never travel one by one: every slice of texts lists
-its different links, asks for their counts, and adds them up by itself.
+its different links, asks for their counts, and adds them up by itself.  Spark
+reads, writes and sends rows by the thousand, so a row holds one text's links.
 """
 
 from __future__ import annotations
@@ -200,10 +201,12 @@ def aligned_tokens(
     )
 
 
-def _linked_slices(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
-    """One row for each slice of texts: its texts, its different links, and which text has which of them how often."""
+def _linked_texts(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
+    """One row for each text, with the places of its different links in the list of its slice, and how often it has them.
+
+    The first text of a slice brings that list, and in how many texts of the slice each link is.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    about = f"struct<doc_id:{kind},n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string>"
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
@@ -219,31 +222,27 @@ def _linked_slices(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
             text, link, times = _links(group_text, a, b, a_groups, b_groups, len(pair.a_bytes), len(pair.b_bytes))
             links, place, texts = np.unique(link, return_inverse=True, return_counts=True)
             counts = [a_sizes, b_sizes, np.bincount(group_text, minlength=n), np.bincount(text, times, n).astype(np.int64)]
-            texts_found = pa.StructArray.from_arrays(
-                [rows["doc_id"], *map(pa.array, counts), pa.array(digests, pa.string())], names=["doc_id", *_COUNTS, "groups_sha256"]
-            )
-            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            ints = [np.bincount(text, minlength=n), place, times, texts]
+            sizes, first = np.bincount(text, minlength=n), np.where(np.arange(n) == 0, len(links), 0)
+            lists = [(place, sizes, pa.int32()), (times, sizes, pa.int32()), (links, first, pa.int64()), (texts, first, pa.int32())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), one(texts_found), *[one(pa.array(v, pa.int32())) for v in ints], one(pa.array(links, pa.int64()))],
-                names=["slice", "texts", "sizes", "places", "times", "counts", "links"],
+                [pa.array(np.full(n, number)), rows["doc_id"], *map(pa.array, counts), pa.array(digests, pa.string()), *[_lists(*x) for x in lists]],
+                names=["slice", "doc_id", *_COUNTS, "groups_sha256", "places", "times", "links", "counts"],
             )
 
-    return docs.mapInArrow(
-        link, f"slice bigint, texts array<{about}>, sizes array<int>, places array<int>, times array<int>, counts array<int>, links array<bigint>"
-    )
+    counts = ", ".join(f"{c} bigint" for c in _COUNTS)
+    lists = "places array<int>, times array<int>, links array<bigint>, counts array<int>"
+    return docs.mapInArrow(link, f"slice bigint, doc_id {kind}, {counts}, groups_sha256 string, {lists}")
 
 
-def _sums(sizes: pa.Array, places: pa.Array, times: pa.Array, counts: pa.Array, best: pa.Array) -> pa.Array:
+def _add_up(texts: pa.Table, told: pa.Table) -> pa.Table:
     """For each text of a slice, its links that are the best of their A id, and the sum of all links' counts."""
-    found = []
-    for row in zip(sizes, places, times, counts, best):
-        size, place, time, count, top = [np.asarray(v.values.to_numpy(zero_copy_only=False) if v.is_valid else [], np.int64) for v in row]
-        edges = _starts(size)
-        sums = [np.diff(_starts(time * values[place])[edges]) for values in (top, count)]
-        found.append(pa.StructArray.from_arrays([pa.array(s, pa.int64()) for s in sums], names=["n_best", "count_sum"]))
-    kind = pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())])
-    return pa.ListArray.from_arrays(pa.array(_starts([len(f) for f in found]), pa.int32()), pa.concat_arrays([pa.array([], kind), *found]))
+    told = told.sort_by("links")
+    places, times = (texts[c].combine_chunks() for c in ("places", "times"))
+    edges, place, time = _starts(pc.list_value_length(places).to_numpy()), places.flatten().to_numpy(), times.flatten().to_numpy()
+    for name, column in (("n_best", "best"), ("count_sum", "texts")):
+        values = told[column].to_numpy().astype(np.int64)
+        texts = texts.append_column(name, pa.array(np.diff(_starts(time * values[place])[edges])))
+    return texts.drop_columns(["slice", "places", "times"])
 
 
 def linked_tokens(
@@ -265,25 +264,20 @@ def linked_tokens(
     """
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     ranks, pieces = ranks or default_vocabulary(), pieces or default_pieces()
-    slices = saved(_linked_slices(named, ranks, pieces), "token-slices")
+    linked = saved(_linked_texts(named, ranks, pieces), "token-texts")
     n_b = len(_pair(ranks, pieces).b_bytes)
 
-    asked = slices.select("slice", F.inline(F.arrays_zip("links", "counts")))
+    asked = linked.select("slice", F.inline(F.arrays_zip("links", "counts")))
     texts = asked.groupBy("links").agg(F.sum("counts").alias("texts")).withColumn("a_id", F.expr(f"links div {n_b}"))
     texts = saved(texts, "token-links")
     most = texts.groupBy("a_id").agg(F.max("texts").alias("most"))
     links = saved(texts.join(most, "a_id").select("links", "a_id", "texts", (F.col("texts") == F.col("most")).alias("best")), "token-links")
 
-    told = F.sort_array(F.collect_list(F.struct("links", "texts", F.col("best").cast("int").alias("best"))))
-    answers = asked.join(links, "links").groupBy("slice").agg(told.alias("told"))
-    sums = F.arrow_udf(_sums, "array<struct<n_best:bigint,count_sum:bigint>>")("sizes", "places", "times", "told.texts", "told.best")
-    each = (
-        slices.drop("links", "counts")
-        .join(answers, "slice", "left")
-        .select("texts", sums.alias("sums"))
-        .select(F.inline(F.arrays_zip("texts", "sums")))
-        .select("texts.*", "sums.*")
-    )
+    told = asked.join(links, "links").select(F.col("slice").alias("asker"), "links", "texts", "best")
+    texts = linked.drop("links", "counts")
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in texts.drop("slice", "places", "times").schema]
+    sums = ", ".join([*kept, "n_best bigint", "count_sum bigint"])
+    each = texts.groupBy("slice").cogroup(told.groupBy("asker")).applyInArrow(_add_up, sums)
     return links.select("a_id", (F.col("links") % n_b).alias("b_id"), "texts", "best"), each
 
 

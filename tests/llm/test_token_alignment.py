@@ -96,6 +96,19 @@ def test_links_equal_a_plain_count(table, monkeypatch):
     assert links.groupBy("a_id").agg(F.max("texts").alias("m"), F.max(F.when(F.col("best"), F.col("texts"))).alias("b")).where("m != b").count() == 0
 
 
+def test_stored_rows_hold_one_text(table, monkeypatch):
+    """Thousands of rows are in memory at once, so none may hold the links of many texts."""
+    stored, save = [], token_alignment.saved
+    monkeypatch.setattr(token_alignment, "saved", lambda df, label: stored.append(save(df, label)) or stored[-1])
+    most = []
+    for n in (1, 60):
+        stored.clear()
+        linked_tokens(table([(i, "Hello world, this is one text.") for i in range(n)], "doc_id long, text string").coalesce(1))
+        lists = [(df, f.name) for df in stored for f in df.schema if f.dataType.typeName() == "array"]
+        most.append(max(df.agg(F.max(F.size(name))).first()[0] for df, name in lists))
+    assert most[0] == most[1]
+
+
 def test_groups_hold_all_tokens_in_order(table):
     rows = list(enumerate(TEXTS))
     found = {r.doc_id: r for r in aligned_tokens(table(rows, "doc_id long, text string")).collect()}
