@@ -34,10 +34,12 @@ def pick_per_key(
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     order_exprs = [e.alias(f"_o{i}") for i, e in enumerate(_cols(order))]
-    packed = F.struct(*order_exprs, *[F.col(c) for c in columns])
+    # A column that is ordered by is packed once; these rows are sorted in memory.
+    place = {c: f"_o{i}" for i, c in enumerate(order) if isinstance(c, str)}
+    packed = F.struct(*order_exprs, *[F.col(c) for c in columns if c not in place])
     agg = F.max(packed) if newest else F.min(packed)
     picked = df.groupBy(*keys).agg(agg.alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in columns])
+    return picked.select(*keys, *[F.col(f"_pick.{place.get(c, c)}").alias(c) for c in columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:

@@ -1,9 +1,11 @@
 """Groups of members that share values; all rows are made up here."""
 
 import random
+import re
 
 import pytest
 
+from ledgerlake.operators.dedup import latest
 from ledgerlake.operators.groups import linked_groups
 
 
@@ -47,3 +49,12 @@ def test_value_of_nearly_all_and_no_rows(spark):
     rows = [(i, "shared") for i in range(1, 500)] + [(1, "x"), (0, "x"), (900, None), (901, "y"), (901, "y")]
     assert found(spark, rows) == dict.fromkeys(range(500), 0) | {900: 900, 901: 901}
     assert found(spark, []) == {}
+
+
+def test_newest_rows_are_packed_without_repeats(spark):
+    """Tasks sort the packed rows in memory, so a column that is ordered by is in them once."""
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "b", None), (2, None, "z"), (1, "b", "y")], "k long, at string, v string")
+    newest = latest(rows, ["k"], ["at"])
+    assert sorted(map(tuple, newest.collect())) == [(1, "b", "y"), (2, None, "z")] and newest.columns == rows.columns
+    packed = re.search(r"max\(struct\((.*?)\)", newest._jdf.queryExecution().analyzed().toString()).group(1)
+    assert packed.count("at#") == 1 and packed.count("v#") == 1
