@@ -162,15 +162,18 @@ class PieceModel:
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text; no piece reaches from one word or line into the next."""
-        lines = [[_words(line) for line in f" {text.replace(SPACE, ' ')}".split("\n")] if text else [] for text in texts]
         if self._held > _REMEMBERED:
             self._words.clear()
             self._held = 0
-        new = set(chain.from_iterable(chain.from_iterable(lines))).difference(self._words)
+        # Texts are cut into words twice: all their words at once would take many times the room of the texts.
+        texts, new = [f" {text.replace(SPACE, ' ')}".split("\n") if text else [] for text in texts], set()
+        for line in chain.from_iterable(texts):
+            new.update(_words(line))
+        new.difference_update(self._words)
         self._held += sum(map(len, new))
         self._learn(new)
         known, line_break = self._words.__getitem__, self._code("\n")
-        return [np.frombuffer(line_break.join([b"".join(map(known, line)) for line in text]), np.int32) for text in lines]
+        return [np.frombuffer(line_break.join([b"".join(map(known, _words(line))) for line in text]), np.int32) for text in texts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""

@@ -1,6 +1,7 @@
 """Piece ids against the model's own library, and texts restored from them."""
 
 import random
+import tracemalloc
 
 import sentencepiece
 from pyspark.sql import functions as F
@@ -19,6 +20,17 @@ def test_ids_equal_the_library():
         assert model.decode(ids) == text.replace("▁", " ")
 
 
+def test_known_words_take_little_room():
+    """Many texts are encoded together; their words aren't all held at once."""
+    model, texts = PieceModel(default_model()), ["ab cd " * 1000] * 200
+    model.encode(texts[:1])
+    tracemalloc.start()
+    ids = model.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) == 200 and peak < 10 * sum(map(len, texts))
+
+
 def test_long_words_leave_a_short_window():
     """Pieces of an endless word come out while it is still being read."""
     model, read = PieceModel(default_model()), 0
