@@ -207,16 +207,13 @@ def decode_pieces(ids: Column | str, model: str | None = None) -> Column:
     """The text of an array of piece ids; null stays null.
 
     An encoded text comes back exactly, but for the character U+2581, which
-    the model itself uses for a space.
+    the model itself uses for a space.  Bytes that are no UTF-8 become
+    replacement characters.
     """
-    path = model or default_model()
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        decoder = _model(path)
-        return pa.array([decoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists], pa.string())
-
-    return decode(ids)
+    # Spark looks the bytes up by itself: a second Python process beside the encoder would double its memory.
+    values = F.split(F.lit(",".join([value.hex() for value in _model(model or default_model()).values])), ",")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: values[i]), ""))
+    return F.regexp_replace(F.make_valid_utf8(joined.cast("string")), "^ ", "")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,18 @@ def test_every_document_is_encoded_once(spark, odd):
         text = texts[row.doc_id]
         assert row.pieces == (None if text is None else library.encode(text))
         assert row.n_pieces == (None if text is None else len(row.pieces)) and row.restored == (None if text is None else True)
+
+
+def test_one_python_process_a_task(spark, table, tmp_path):
+    """Decoding runs in Spark itself, so the encoder's memory isn't taken twice."""
+    table([(1, "Two words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert document_pieces(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_any_ids_decode_alike(table):
+    """The column gives the text that the model gives, also for bytes that are no UTF-8."""
+    model, rng = PieceModel(default_model()), random.Random(5)
+    # Broken characters, made up for the test: mostly single bytes in random order.
+    ids = [rng.choices([*model.bytes.values(), *rng.sample(range(len(model.pieces)), 99)], k=rng.randint(0, 9)) for _ in range(500)]
+    for row in table([(i,) for i in ids], "ids array<int>").withColumn("text", decode_pieces("ids")).collect():
+        assert row.text == model.decode(row.ids)
