Repeat flags: count equal rows and write them out again, instead of joining them back

Symptom: order_duplicate_flags shuffled the whole feed twice, once to group equal rows and once to join the chosen row numbers back, with a file path in every row.
Evidence: over 2.2 million feed rows (0.06 GB), 423 MB of shuffle were written and 423 MB read, from 4.4 million rows read; 440 CPU seconds a GB.
Fix: equal rows can't be told apart, so each set is counted and written out that many times. A set of more than 10,000 copies is written out by several tasks; finding these reads the shuffled rows a second time.
Effect: at 1 GB of input CPU 564 -> 342 s, shuffle 4.18 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.59 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 2296 -> 1366 s, shuffle 25.05 -> 10.35 GB, spill 10.15 -> 0.00 GB, read 7.04 -> 3.52 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1074 -> 839 MB; with hot keys, at 1 GB of input CPU 535 -> 327 s, shuffle 4.13 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.58 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Copies of one row that a task writes out together.
+COPIES_AT_ONCE = 10_000
+
+
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -52,22 +56,27 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     return pick_per_key(df, keys, order, newest=True)
 
 
-def flag_repeats(df: DataFrame, row_id: Sequence[Column], name: str = "is_repeat") -> DataFrame:
+def flag_repeats(df: DataFrame, row_id: Sequence[Column] = (), name: str = "is_repeat") -> DataFrame:
     """Add ``name``: False on one row of each set of identical rows, True on the rest.
 
-    Identical means equal in every column, NULL equal to NULL.  ``row_id``
-    tells rows apart by something stored, such as file and row number; the
-    table is read twice, and numbers given out while reading could differ.
-    The smallest id per set is found by an aggregation that Spark combines on
-    every map task, so a huge set of copies costs one partial row per task.
-    The chosen ids are joined back on the id alone, which is unique, so no
-    join partition is hotter than another whatever the copies.
+    Identical means equal in every column, NULL equal to NULL.  Such rows can't
+    be told apart, so each set is counted and written out again that many times:
+    the table is read and shuffled once.  Copies are combined on every map task
+    before the shuffle, and a set of more than ``COPIES_AT_ONCE`` is written out
+    by several tasks, a part each.  As in any grouping, a float -0.0 comes back
+    as 0.0.
+
+    ``row_id`` has no effect; it is still accepted from callers that pass it.
     """
     cols = df.columns
-    tagged = df.select("*", F.struct(*row_id).alias("_row_id"))
-    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_row_id")).select("_row_id", F.lit(True).alias("_first"))
-    joined = tagged.join(firsts, "_row_id", "left")
-    return joined.select(*cols, F.col("_first").isNull().alias(name))
+    sets = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_last"))
+    step = F.lit(COPIES_AT_ONCE)
+    small = sets.where(F.col("_last") <= step).withColumn("_first", F.lit(1))
+    parts = sets.where(F.col("_last") > step).withColumn("_first", F.explode(F.sequence(F.lit(1), "_last", step)))
+    spread = parts.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copies = F.sequence("_first", F.least("_last", F.col("_first") + step - 1))
+    numbered = small.unionByName(spread).select(*cols, F.explode(copies).alias("_copy"))
+    return numbered.select(*cols, (F.col("_copy") > 1).alias(name))
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str], name: str = "versions") -> DataFrame:

@@ -2,10 +2,12 @@
 
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import dedup
 from ledgerlake.operators.joins import KeyRepeatsError
 from ledgerlake.operators.layout import computed_once
 from ledgerlake.plans import order_feed
@@ -97,3 +99,16 @@ def test_country_totals_equal_a_plain_total_and_are_split(spark, data_root, fold
     found = order_feed.country_totals(spark, base).collect()
     assert {r.country: r.order_rows for r in found} == plain
     assert all(r.largest_part_rows <= r.order_rows / 2 for r in found if r.order_rows >= 100)
+
+
+def test_repeats_are_flagged_with_one_shuffle_of_the_rows(spark, work_dir, monkeypatch):
+    """Sets below, at and above the number of copies that one task writes out together."""
+    monkeypatch.setattr(dedup, "COPIES_AT_ONCE", 3)
+    sets = {(None, None): 3, (1, None): 7, (1, ""): 4, (2, "b"): 1, (None, "b"): 6}
+    rows = [row for row, n in sets.items() for _ in range(n)]
+    spark.createDataFrame(rows, "k int, v string").repartition(4).write.parquet(f"{work_dir}/r")
+    flagged = dedup.flag_repeats(spark.read.parquet(f"{work_dir}/r"))
+    found = Counter(map(tuple, flagged.collect()))
+    assert found == Counter({(*row, False): 1 for row in sets}) + Counter({(*row, True): n - 1 for row, n in sets.items()})
+    assert "Join" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert dedup.flag_repeats(spark.createDataFrame([], "k int")).collect() == []
