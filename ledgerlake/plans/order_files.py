CSV export: pick the current orders once, for the files and for the result

Symptom: orders_csv_export read the feed and shuffled it by order twice, once to write the CSV files and again when its result was read.
Evidence: over 2.2 million feed rows (0.06 GB), two equal shuffles of 152 MB each, 303 MB written and read in all; 407 CPU seconds a GB.
Fix: the lines are stored once in the shared work folder; the CSV files and the result are both read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 457 -> 341 s, shuffle 3.01 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.76 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2039 -> 1212 s, shuffle 18.24 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 10.82 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 486 -> 316 s, shuffle 2.96 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -26,7 +26,8 @@ def csv_export(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     """Current orders as five-field CSV lines, written as files with one header each."""
     feed = read_table(spark, base, "order_feed", "order_id", "customer_id", "customer", "amount",
                       "created_at", "source_file")
-    lines = current_order_lines(current_orders(feed))
+    # Needed for the files and for the result, so the orders are picked only once.
+    lines = stored(current_order_lines(current_orders(feed)), "orders-csv-lines")
     write_lines(lines, "line", out_dir or new_work_dir(spark, "orders-csv"), header=ORDERS_CSV_HEADER)
     return lines
 

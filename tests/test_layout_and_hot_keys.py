@@ -1,5 +1,6 @@
 """Reused intermediates, small reports, and joins with a very frequent key.  All rows are made up here."""
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import dedup
 from ledgerlake.operators.joins import KeyRepeatsError
 from ledgerlake.operators.layout import computed_once
-from ledgerlake.plans import order_feed
+from ledgerlake.plans import order_feed, order_files
 from ledgerlake.sources.sinks import write_report
 from ledgerlake.tables import stored
 
@@ -112,3 +113,25 @@ def test_repeats_are_flagged_with_one_shuffle_of_the_rows(spark, work_dir, monke
     assert found == Counter({(*row, False): 1 for row in sets}) + Counter({(*row, True): n - 1 for row, n in sets.items()})
     assert "Join" not in flagged._jdf.queryExecution().executedPlan().toString()
     assert dedup.flag_repeats(spark.createDataFrame([], "k int")).collect() == []
+
+
+def test_exported_orders_are_picked_once(spark, work_dir):
+    """The result holds the lines of the files without grouping the feed again."""
+    t = dt.datetime(2025, 3, 1)
+    rows = [
+        (1, 7, " Ann", "1.5", t, "a"),
+        (1, 8, "Bo", "2.00", t, "a"),
+        (2, None, None, " 3", t, "a"),
+        (2, 9, "Cy", "4", None, "b"),
+        (3, 7, 'D"y,E', "5", t, "a"),
+        (4, 7, "F", "x", t, "a"),
+    ]
+    schema = "order_id long, customer_id long, customer string, amount string, created_at timestamp_ntz, source_file string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{work_dir}/order_feed.parquet")
+    lines = order_files.csv_export(spark, work_dir, f"{work_dir}/csv")
+    at = "2025-03-01 00:00:00"
+    expected = {1: f"1,8,Bo,2.00,{at}", 2: f"2,,,3.00,{at}", 3: f'3,7,"D""y,E",5.00,{at}'}
+    assert {r.order_id: r.line for r in lines.collect()} == expected and lines.count() == 3
+    files = [open(f).read().splitlines() for f in glob.glob(f"{work_dir}/csv/*.csv")]
+    assert {f[0] for f in files} == {order_feed.ORDERS_CSV_HEADER} and sorted(x for f in files for x in f[1:]) == sorted(expected.values())
+    assert "Aggregate" not in lines._jdf.queryExecution().executedPlan().toString()
