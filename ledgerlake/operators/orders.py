Current orders: shuffle each column once when picking the newest version

Symptom: orders_csv_export, and all other jobs that pick the current version of each order, shuffled the time, file and amount of every row twice, and the raw amount text as well.
Evidence: over 2.2 million feed rows (0.06 GB), orders_csv_export wrote and read 152 MB of shuffle; 282 CPU seconds a GB.
Fix: columns that versions are ordered by are packed once. The raw amount is packed only where it can decide, which is when another column comes after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 457 -> 341 s, shuffle 3.01 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.76 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2039 -> 1212 s, shuffle 18.24 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 10.82 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 486 -> 316 s, shuffle 2.96 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -35,7 +35,10 @@ def current_orders(feed: DataFrame) -> DataFrame:
     never lands whole in one task.
     """
     rows = loadable(feed)
-    picked = latest(rows, ["order_id"], [F.col(c) for c in VERSION_ORDER])
+    # The raw amount decides only between rows that also differ in a column after it.
+    if [c for c in feed.columns if c not in VERSION_ORDER][-1] == "amount":
+        rows = rows.drop("amount")
+    picked = latest(rows, ["order_id"], VERSION_ORDER)
     return picked.drop("amount").withColumnRenamed("amount_value", "amount")
 
 

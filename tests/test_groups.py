@@ -1,5 +1,6 @@
 """Groups of members that share values; all rows are made up here."""
 
+import datetime as dt
 import random
 import re
 
@@ -7,6 +8,7 @@ import pytest
 
 from ledgerlake.operators.dedup import latest
 from ledgerlake.operators.groups import linked_groups
+from ledgerlake.operators.orders import current_orders
 
 
 def brute_groups(rows):
@@ -58,3 +60,18 @@ def test_newest_rows_are_packed_without_repeats(spark):
     assert sorted(map(tuple, newest.collect())) == [(1, "b", "y"), (2, None, "z")] and newest.columns == rows.columns
     packed = re.search(r"max\(struct\((.*?)\)", newest._jdf.queryExecution().analyzed().toString()).group(1)
     assert packed.count("at#") == 1 and packed.count("v#") == 1
+
+
+@pytest.mark.parametrize("columns", [["customer"], ["customer", "status"]])
+def test_current_orders_pack_the_raw_amount_only_to_decide(spark, columns):
+    """Of versions with an equal amount, the greater raw text wins before a later column is compared."""
+    at = dt.datetime(2025, 3, 1)
+    rows = [(1, "a", "5.0", at, "f", "x"), (1, "a", "5.00", at, "f", "w"), (1, "a", " 9", at, "e", "z"), (2, None, "1", at, "f", None), (3, "b", "n", at, "f", "x")]
+    feed = spark.createDataFrame(rows, "order_id long, customer string, amount string, created_at timestamp_ntz, source_file string, status string")
+    newest = current_orders(feed if "status" in columns else feed.drop("status"))
+    expected = {1: {"customer": "a", "status": "w"}, 2: {"customer": None, "status": None}}
+    found = {r.order_id: r for r in newest.collect()}
+    assert {k: [r[c] for c in columns] for k, r in found.items()} == {k: [v[c] for c in columns] for k, v in expected.items()}
+    assert {k: str(r.amount) for k, r in found.items()} == {1: "5.00", 2: "1.00"}
+    packed = re.search(r"max\(struct\((.*?)\)", newest._jdf.queryExecution().analyzed().toString()).group(1)
+    assert [packed.count(f"{c}#") for c in ("created_at", "source_file", "amount_value", "amount")] == [1, 1, 1, len(columns) - 1]
