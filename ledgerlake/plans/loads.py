Clean merge: leave out failed files without shuffling the feed by file

Symptom: orders_clean_merge shuffled all accepted rows by file, only to drop those of failed files, and then again by order.
Evidence: over 2.2 million feed rows (0.06 GB), 289 MB of shuffle were written and read, 69 MB of it by file; 450 CPU seconds a GB. The size of the report by file was not known when the join was planned.
Fix: the report is stored before the join, so Spark plans with its real size. The names of failed files are sent to the feed's rows while the report is below the session's broadcast limit; above it the rows are shuffled by file as before. The file name is packed once when the newest row is picked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 601 s, shuffle 2.75 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.80 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 2520 -> 2292 s, shuffle 16.90 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.79 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 638 -> 654 MB; with hot keys, at 1 GB of input CPU 550 -> 468 s, shuffle 2.00 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.73 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -25,10 +25,10 @@ from ledgerlake.operators.dedup import keep_first, latest
 from ledgerlake.operators.layout import computed_once
 from ledgerlake.operators.orders import VERSION_ORDER, current_orders, loadable, with_amount
 from ledgerlake.operators.quality import QualityError
-from ledgerlake.session import new_work_dir, shared_root
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources import audited
 from ledgerlake.sources.marks import read_mark
-from ledgerlake.tables import read_table
+from ledgerlake.tables import read_table, stored
 
 MONEY = "decimal(18,2)"
 
@@ -316,10 +316,10 @@ def check_report(report: DataFrame) -> None:
 
 def merged_target(rows: DataFrame, report: DataFrame) -> DataFrame:
     """The rows that merging the clean files in name order brings: the last merged file wins per order."""
-    merged_files = report.where(F.col("status") == "merged").select("source_file")
-    accepted = rows.where(F.col("reason").isNull()).join(merged_files, "source_file", "left_semi")
+    failed_files = report.where(F.col("status") == "failed").select("source_file")
+    accepted = rows.where(F.col("reason").isNull()).join(failed_files, "source_file", "left_anti")
     versions = accepted.select("order_id", "customer", "amount", "source_file")
-    return latest(versions, ["order_id"], [F.col("source_file")]).select(
+    return latest(versions, ["order_id"], ["source_file"]).select(
         "order_id", "customer", "amount", F.col("source_file").alias("last_file")
     )
 
@@ -335,10 +335,11 @@ def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None =
     feed = read_table(spark, base, "order_feed", "source_file", "order_id", "customer", "amount")
     rows = clean_merge_rows(feed)
     root = target_root or new_work_dir(spark, "orders-clean-merge")
-    # One row per file, needed twice (which files merge, and the result):
-    # computed once and kept in the shared checkpoint folder.
-    shared_root(spark)
-    report = clean_merge_report(rows, feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"))).checkpoint()
+    # One row per file, needed twice (which files merge, and the result).  Once it
+    # is stored its size is known, and only a large one makes the join below
+    # shuffle the feed.
+    raw = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"))
+    report = stored(clean_merge_report(rows, raw), "clean-merge-report")
     check_report(report)
     audited.publish(merged_target(rows, report), root, "MERGE", check=key_check(["order_id"]), keys=["order_id"])
     rejected = rows.where(F.col("reason").isNotNull()).select("source_file", "order_id", "customer", "raw_amount", "reason")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import dedup
 from ledgerlake.operators.joins import KeyRepeatsError
 from ledgerlake.operators.layout import computed_once
-from ledgerlake.plans import order_feed, order_files
+from ledgerlake.operators.quality import QualityError
+from ledgerlake.plans import loads, order_feed, order_files
+from ledgerlake.sources import audited
 from ledgerlake.sources.sinks import write_report
 from ledgerlake.tables import stored
 
@@ -135,3 +137,36 @@ def test_exported_orders_are_picked_once(spark, work_dir):
     files = [open(f).read().splitlines() for f in glob.glob(f"{work_dir}/csv/*.csv")]
     assert {f[0] for f in files} == {order_feed.ORDERS_CSV_HEADER} and sorted(x for f in files for x in f[1:]) == sorted(expected.values())
     assert "Aggregate" not in lines._jdf.queryExecution().executedPlan().toString()
+
+MERGE_FEED = [
+    # file a: a copy and a rejected row; order 3 is newer in b, which fails, and order 4 is in b only
+    ("a", 1, "Ann ", "1.00"), ("a", 1, " ann", "1.0"), ("a", 2, None, "x"), ("a", 2, None, None), ("a", 3, "Cy", "3.00"),
+    ("b", 3, "Cy", "4.00"), ("b", 4, "Di", "5.00"), ("b", 4, "Di", "6.00"), ("b", 4, "Di", "6"), ("b", 4, None, "6"),
+    ("c", 1, None, "-2.50"), ("c", 1, None, "-2.50"), ("c", 1, None, "-2.50"),
+    ("d", 9, "Ed", "?"), ("d", 9, "Ed", "?"),
+]
+
+
+def test_failed_files_are_left_out_without_a_shuffle_for_it(spark, work_dir):
+    spark.createDataFrame(MERGE_FEED, "source_file string, order_id long, customer string, amount string").write.parquet(f"{work_dir}/order_feed.parquet")
+    report = loads.orders_clean_merge(spark, work_dir, f"{work_dir}/t")
+    numbers = {r.source_file: (*r[1:5], str(r.accepted_amount), str(r.duplicate_amount), *r[7:]) for r in report.collect()}
+    assert numbers == {
+        "a": (5, 2, 2, 1, "4.00", "1.00", 0, "merged"),
+        "b": (5, 0, 4, 1, "21.00", "6.00", 1, "failed"),
+        "c": (3, 0, 1, 2, "-2.50", "-5.00", 0, "merged"),
+        "d": (2, 2, 0, 0, "0.00", "0.00", 0, "merged"),
+    }
+    merged = audited.read_version(spark, f"{work_dir}/t").collect()
+    assert sorted((r.order_id, r.customer, str(r.amount), r.last_file) for r in merged) == [(1, None, "-2.50", "c"), (3, "CY", "3.00", "a")]
+    # The stored report has a known size, so a small one is sent to the feed's rows.
+    rows = loads.clean_merge_rows(spark.read.parquet(f"{work_dir}/order_feed.parquet"))
+    plan = loads.merged_target(rows, report)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_without_a_file_stop_the_merge(spark, work_dir):
+    spark.createDataFrame([(None, 1, "Ann", "1.00")], "source_file string, order_id long, customer string, amount string").write.parquet(f"{work_dir}/order_feed.parquet")
+    with pytest.raises(QualityError):
+        loads.orders_clean_merge(spark, work_dir, f"{work_dir}/t")
+    assert audited.current_version(spark, f"{work_dir}/t") is None
