Clean merge: carry less per row to the report by file

Symptom: orders_clean_merge shuffled five totals for every order of a file, two of them money sums, and every rejected row with its order, customer and reason.
Evidence: over 2.2 million feed rows (0.06 GB), these two shuffles were 141 of the 207 MB written and read.
Fix: rejected rows are only counted, so those of a file are combined before the first shuffle. The amount of a file with its duplicates is summed in the scan that counts its raw rows; only the duplicates' amount goes through the other two steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 601 s, shuffle 2.75 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.80 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 2520 -> 2292 s, shuffle 16.90 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.79 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 638 -> 654 MB; with hot keys, at 1 GB of input CPU 550 -> 468 s, shuffle 2.00 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.73 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -273,24 +273,24 @@ def clean_merge_report(rows: DataFrame, raw: DataFrame) -> DataFrame:
     """Per file: raw (as counted in ``raw``, before cleaning), rejected, accepted (distinct), duplicates, amounts, conflicting keys, status.
 
     Three aggregations, each reducing the previous one: copies per distinct
-    row, distinct rows per (file, order), then per file.
+    row, distinct rows per (file, order), then per file.  Rejected rows are only
+    counted, so those of a file are combined before the first shuffle.  ``raw``
+    also holds each file's ``amount`` with duplicates; the copies need to bring
+    only what they add to it.
     """
-    copies = rows.groupBy("source_file", "order_id", "customer", "amount", "reason").agg(
-        F.count(F.lit(1)).alias("k")
-    )
-    accepted = F.col("reason").isNull()
+    valid = F.col("amount").isNotNull()
+    order, customer = (F.when(valid, F.col(c)).alias(c) for c in ("order_id", "customer"))
+    copies = rows.groupBy("source_file", order, customer, "amount").agg(F.count(F.lit(1)).alias("k"))
     per_key = copies.groupBy("source_file", "order_id").agg(
-        F.sum(F.when(~accepted, F.col("k")).otherwise(0)).alias("rejected"),
-        F.count_if(accepted).alias("accepted"),
-        F.sum(F.when(accepted, F.col("k") - 1).otherwise(0)).alias("duplicates"),
-        F.sum(F.when(accepted, F.col("amount"))).alias("accepted_amount"),
-        F.sum(F.when(accepted, F.col("amount") * (F.col("k") - 1))).alias("duplicate_amount"),
+        F.sum(F.when(valid, 0).otherwise(F.col("k"))).alias("rejected"),
+        F.count("amount").alias("accepted"),
+        F.sum(F.when(valid, F.col("k") - 1).otherwise(0)).alias("duplicates"),
+        F.sum(F.col("amount") * (F.col("k") - 1)).alias("duplicate_amount"),
     )
     report = per_key.groupBy("source_file").agg(
         F.sum("rejected").alias("rejected"),
         F.sum("accepted").alias("accepted"),
         F.sum("duplicates").alias("duplicates"),
-        F.coalesce(F.sum("accepted_amount"), F.lit(0)).cast(MONEY).alias("accepted_amount"),
         F.coalesce(F.sum("duplicate_amount"), F.lit(0)).cast(MONEY).alias("duplicate_amount"),
         F.count_if(F.col("accepted") >= 2).alias("conflicting_keys"),
     )
@@ -300,7 +300,7 @@ def clean_merge_report(rows: DataFrame, raw: DataFrame) -> DataFrame:
         F.col("rejected").cast("bigint").alias("rejected"),
         F.col("accepted").cast("bigint").alias("accepted"),
         F.col("duplicates").cast("bigint").alias("duplicates"),
-        "accepted_amount",
+        (F.coalesce("amount", F.lit(0)) - F.col("duplicate_amount")).cast(MONEY).alias("accepted_amount"),
         "duplicate_amount",
         F.col("conflicting_keys").cast("bigint").alias("conflicting_keys"),
         F.when(F.col("conflicting_keys") > 0, "failed").otherwise("merged").alias("status"),
@@ -338,7 +338,7 @@ def orders_clean_merge(spark: SparkSession, base: str, target_root: str | None =
     # One row per file, needed twice (which files merge, and the result).  Once it
     # is stored its size is known, and only a large one makes the join below
     # shuffle the feed.
-    raw = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"))
+    raw = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"), F.sum(parse_amount("amount")).alias("amount"))
     report = stored(clean_merge_report(rows, raw), "clean-merge-report")
     check_report(report)
     audited.publish(merged_target(rows, report), root, "MERGE", check=key_check(["order_id"]), keys=["order_id"])
